@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.columns import is_missing, nan_to_null, parse_invoice_time
 from starload.schemas import DATA_COLUMNS
-from starload.session import checked_broadcast, distinct_count
+from starload.session import join_small, run_folder, write_and_read
 
 BATCH = "load_date"
 QUANTITY_IQR_FACTOR = 10.0
@@ -149,40 +149,51 @@ def prepared_lines(
 def with_batch_fences(
     kept: DataFrame,
     batch: str = BATCH,
-    batches: int | None = None,
     factor: float = QUANTITY_IQR_FACTOR,
 ) -> DataFrame:
     """Attach each batch's quantity fence (q1, q3, cap) to its lines.
 
-    The fence table has one row per batch; it is broadcast once its row count,
-    the number of batches, is known to be small. Both sides read the same
-    repeat-removal exchange, which Spark plans once and reuses.
+    The fence table has one row per batch. It is computed once, counted, and
+    broadcast when small (it always is: one row per load day); otherwise the
+    join shuffles and adaptive execution splits a hot batch.
     """
-    if batches is None:
-        batches = distinct_count(kept, batch)
-    fences = quantity_fences(kept, batch, factor)
-    return kept.join(checked_broadcast(fences, batches), batch)
+    return join_small(kept, quantity_fences(kept, batch, factor), batch)
+
+
+def staged_kept_lines(
+    raw: DataFrame,
+    batch: str = BATCH,
+    flip_negatives: bool = True,
+    order: tuple[str, ...] = ("source_file", "id"),
+    folder: str | None = None,
+) -> DataFrame:
+    """The complete, de-duplicated lines, written once to the shared work folder.
+
+    Capping needs two passes over these lines (quartiles, then the cap). Writing
+    them cuts the lineage, so the repeat-removal shuffle runs once and the
+    quartile pass reads only two columns of the written table.
+    """
+    folder = folder or run_folder(raw.sparkSession, "kept_lines")
+    return write_and_read(prepared_lines(raw, batch, flip_negatives, order), folder)
 
 
 def clean_lines(
     raw: DataFrame,
     batch: str = BATCH,
-    batches: int | None = None,
     iqr_factor: float = QUANTITY_IQR_FACTOR,
     price_limit: float = PRICE_CAP,
     flip_negatives: bool = True,
     order: tuple[str, ...] = ("source_file", "id"),
+    folder: str | None = None,
 ) -> DataFrame:
     """Clean staged lines batch by batch; returns the cleaned-lines schema.
 
-    ``batches`` is the number of distinct batch values when known (it bounds
-    the broadcast fence table); otherwise it is counted from ``raw``. ``order``
-    decides which of several equal lines is kept: the first in that order.
+    ``order`` decides which of several equal lines is kept: the first in that
+    order. The de-duplicated lines are staged below ``folder`` (by default a
+    fresh folder in the shared checkpoint folder).
     """
-    if batches is None:
-        batches = distinct_count(raw, batch)
-    kept = prepared_lines(raw, batch, flip_negatives, order)
-    capped = with_batch_fences(kept, batch, batches, iqr_factor)
+    kept = staged_kept_lines(raw, batch, flip_negatives, order, folder)
+    capped = with_batch_fences(kept, batch, iqr_factor)
     return capped.select(
         "id",
         "source_file",
@@ -202,4 +213,4 @@ def clean_as_one_batch(raw: DataFrame, **kwargs) -> DataFrame:
     """Clean the whole input as a single batch: quartiles span all of it, and of equal
     lines the first in (load_date, source_file, id) order is kept."""
     one = raw.withColumn("_batch", F.lit(0))
-    return clean_lines(one, batch="_batch", batches=1, order=("load_date", "source_file", "id"), **kwargs)
+    return clean_lines(one, batch="_batch", order=("load_date", "source_file", "id"), **kwargs)

@@ -51,7 +51,7 @@ def first_of_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, each line's positive quantity and its value after the IQR cap."""
-    kept = cleaning.prepared_lines(raw_lines(spark, data_dir))
+    kept = cleaning.staged_kept_lines(raw_lines(spark, data_dir))
     capped = cleaning.with_batch_fences(kept)
     return capped.select(
         "source_file", "load_date", "id", "quantity",
