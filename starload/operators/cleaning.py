@@ -71,18 +71,16 @@ def repeated_lines(lines: DataFrame, batch: str = BATCH, columns: list[str] = DA
     are joined back to it on null-safe equality; a hot group is split by the
     adaptive skew join rather than sorted in one task.
     """
-    firsts = lines.groupBy(batch, *columns).agg(
-        F.min(F.struct("source_file", "id")).alias("_first"), F.count("*").alias("_n")
-    ).where("_n > 1")
     keys = [batch, *columns]
-    cond = [lines[c].eqNullSafe(firsts[c]) for c in keys]
+    firsts = lines.groupBy(*keys).agg(
+        F.min(F.struct("source_file", "id")).alias("_first"), F.count("*").alias("_n")
+    ).where("_n > 1").select(*[F.col(c).alias(f"_g_{c}") for c in keys], "_first")
+    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in keys]
     joined = lines.join(firsts, cond, "inner")
-    return joined.where(
-        F.struct(lines["source_file"], lines["id"]) != F.col("_first")
-    ).select(
-        lines["source_file"],
-        lines[batch],
-        lines["id"],
+    return joined.where(F.struct("source_file", "id") != F.col("_first")).select(
+        "source_file",
+        batch,
+        "id",
         F.col("_first.source_file").alias("first_source_file"),
         F.col("_first.id").alias("first_id"),
     )

@@ -145,14 +145,15 @@ def replayed_facts(fact: DataFrame) -> DataFrame:
     """Facts equal to one with a smaller saleskey on every other column, with that
     group's first saleskey. The first of each group comes from an aggregation and
     facts join back to it, so a large group is never sorted in one task."""
-    groups = fact.groupBy(*FACT_VALUE_COLUMNS).agg(
-        F.min("saleskey").alias("first_saleskey"), F.count("*").alias("_n")
-    ).where("_n > 1")
-    cond = [fact[c].eqNullSafe(groups[c]) for c in FACT_VALUE_COLUMNS]
-    joined = fact.join(groups, cond, "inner")
-    return joined.where(fact["saleskey"] != F.col("first_saleskey")).select(
-        fact["saleskey"], F.col("first_saleskey")
+    groups = (
+        fact.groupBy(*FACT_VALUE_COLUMNS)
+        .agg(F.min("saleskey").alias("first_saleskey"), F.count("*").alias("_n"))
+        .where("_n > 1")
+        .select(*[F.col(c).alias(f"_g_{c}") for c in FACT_VALUE_COLUMNS], "first_saleskey")
     )
+    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in FACT_VALUE_COLUMNS]
+    joined = fact.select("saleskey", *FACT_VALUE_COLUMNS).join(groups, cond, "inner")
+    return joined.where(F.col("saleskey") != F.col("first_saleskey")).select("saleskey", "first_saleskey")
 
 
 def overlap_count(stored: DataFrame, incoming: DataFrame) -> DataFrame:
