@@ -41,9 +41,12 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     This cuts lineage: later stages read the stored table instead of recomputing
     its plan, and a lost executor costs a re-read rather than a recomputation.
     """
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Rebalance by the partition columns so each task writes few partitions;
+        # adaptive execution splits a large partition value across tasks.
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
