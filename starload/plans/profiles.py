@@ -242,3 +242,192 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "load_date", "raw_rows", "after_nulls", "cleaned", "flipped", "q1", "q3", "cap",
         "qty_capped", "price_capped", "customers", "stockcodes", "value",
     )
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the staged table ``raw_invoice_lines`` that state what
+# each profile returns; the tests compare the jobs with them.
+
+_DOUBLES = ("unitprice", "customerid")
+_DATA = ", ".join(DATA_COLUMNS)
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in _DOUBLES else f"{c} IS NULL"
+
+
+def _present_sql(c: str) -> str:
+    return f"CASE WHEN NOT isnan({c}) THEN {c} END" if c in _DOUBLES else c
+
+
+_KEPT_SQL = f"""
+  SELECT * REPLACE (abs(quantity) AS quantity) FROM (
+    SELECT *, row_number() OVER (PARTITION BY load_date, {_DATA} ORDER BY source_file, id) AS rn
+    FROM raw_invoice_lines
+    WHERE description IS NOT NULL AND customerid IS NOT NULL AND NOT isnan(customerid)) WHERE rn = 1
+"""
+
+_QUARTILES_SQL = f"""
+  SELECT load_date,
+         quantile_cont(quantity, 0.25) AS quantity_q1, quantile_cont(quantity, 0.75) AS quantity_q3,
+         quantile_cont(unitprice, 0.25) FILTER (WHERE unitprice IS NOT NULL AND NOT isnan(unitprice)) AS price_q1,
+         quantile_cont(unitprice, 0.75) FILTER (WHERE unitprice IS NOT NULL AND NOT isnan(unitprice)) AS price_q3
+  FROM ({_KEPT_SQL}) GROUP BY load_date
+"""
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_missing_sql(c)}) AS missing FROM raw_invoice_lines"
+    for c in RAW_COLUMNS
+)
+
+NULL_COOCCURRENCE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_missing_sql(c)}) AS missing, count(*) AS rows "
+    f"FROM raw_invoice_lines WHERE {_missing_sql('customerid')}"
+    for c in RAW_COLUMNS
+)
+
+INCOMPLETE_LINES_SQL = f"""
+SELECT source_file, load_date, id, invoiceno, stockcode, description, customerid,
+       CASE WHEN description IS NULL AND {_missing_sql('customerid')} THEN 'both'
+            WHEN description IS NULL THEN 'description' ELSE 'customerid' END AS missing
+FROM raw_invoice_lines WHERE description IS NULL OR {_missing_sql('customerid')}
+"""
+
+ROW_COUNTS_SQL = (
+    "SELECT load_date, count(*) AS rows, "
+    + ", ".join(f"count({_present_sql(c)}) AS {c}" for c in DATA_COLUMNS)
+    + " FROM raw_invoice_lines GROUP BY load_date"
+)
+
+DUPLICATE_COUNT_SQL = f"""
+WITH w AS (SELECT load_date, count(*) AS n FROM raw_invoice_lines GROUP BY load_date, {_DATA}),
+     k AS (SELECT load_date, count(*) AS n FROM raw_invoice_lines GROUP BY load_date, invoiceno, stockcode),
+     a AS (SELECT load_date, sum(n) AS lines, count(*) AS groups FROM w GROUP BY load_date),
+     b AS (SELECT load_date, sum(n) AS lines, count(*) AS groups FROM k GROUP BY load_date)
+SELECT a.load_date, a.lines, a.lines - a.groups AS repeated_lines, b.lines - b.groups AS repeated_keys
+FROM a JOIN b USING (load_date)
+"""
+
+QUANTITY_FREQUENCIES_SQL = """
+SELECT quantity, count(*) AS lines,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, quantity) AS INTEGER) AS rank
+FROM raw_invoice_lines WHERE quantity IS NOT NULL GROUP BY quantity
+"""
+
+REPEATED_LINES_SQL = f"""
+SELECT source_file, load_date, id, first_source_file, first_id FROM (
+  SELECT source_file, load_date, id,
+         row_number() OVER w AS rn,
+         first_value(source_file) OVER w AS first_source_file,
+         first_value(id) OVER w AS first_id
+  FROM raw_invoice_lines
+  WINDOW w AS (PARTITION BY load_date, {_DATA} ORDER BY source_file, id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WHERE rn > 1
+"""
+
+INVOICE_CODE_GROUPS_SQL = """
+SELECT * FROM (
+  SELECT source_file, load_date, id, invoiceno, stockcode, description, quantity,
+         count(*) OVER (PARTITION BY load_date, invoiceno, stockcode) AS group_size
+  FROM raw_invoice_lines) WHERE group_size >= 2
+"""
+
+SORTED_INVOICE_CODE_GROUPS_SQL = f"""
+SELECT row_number() OVER (ORDER BY invoiceno NULLS LAST, stockcode NULLS LAST, load_date, source_file, id) AS pos,
+       source_file, load_date, id, invoiceno, stockcode
+FROM ({INVOICE_CODE_GROUPS_SQL})
+"""
+
+FIRST_LINES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY load_date, source_file, id) AS INTEGER) AS pos,
+       id, invoiceno, stockcode, description, quantity, invoicedate, unitprice, customerid, country, source_file, load_date
+FROM raw_invoice_lines ORDER BY load_date, source_file, id LIMIT 5
+"""
+
+BATCH_QUARTILES_SQL = _QUARTILES_SQL
+
+BATCH_FENCES_SQL = f"""
+SELECT load_date, quantity_q3 - quantity_q1 AS quantity_iqr,
+       quantity_q3 + 10 * (quantity_q3 - quantity_q1) AS quantity_fence,
+       price_q3 - price_q1 AS price_iqr, price_q3 + 1.5 * (price_q3 - price_q1) AS price_fence
+FROM ({_QUARTILES_SQL})
+"""
+
+OUTLIER_COUNTS_SQL = f"""
+WITH k AS ({_KEPT_SQL}),
+     f AS (SELECT load_date, quantile_cont(quantity, 0.75) + 10 * (quantile_cont(quantity, 0.75)
+                 - quantile_cont(quantity, 0.25)) AS fence FROM k GROUP BY load_date)
+SELECT k.load_date, count(*) AS lines,
+       count(*) FILTER (WHERE quantity > fence) AS over_quantity_fence,
+       count(*) FILTER (WHERE unitprice > 190 AND NOT isnan(unitprice)) AS over_190,
+       count(*) FILTER (WHERE unitprice > 750 AND NOT isnan(unitprice)) AS over_750
+FROM k JOIN f USING (load_date) GROUP BY k.load_date
+"""
+
+MAX_BELOW_FENCE_SQL = f"""
+WITH k AS ({_KEPT_SQL}),
+     f AS (SELECT load_date, quantile_cont(quantity, 0.75) + 10 * (quantile_cont(quantity, 0.75)
+                 - quantile_cont(quantity, 0.25)) AS fence FROM k GROUP BY load_date)
+SELECT k.load_date, any_value(fence) AS fence, max(quantity) FILTER (WHERE quantity < fence) AS max_below
+FROM k JOIN f USING (load_date) GROUP BY k.load_date
+"""
+
+NEGATIVE_QUANTITY_LINES_SQL = """
+SELECT source_file, load_date, id, invoiceno, stockcode, description, quantity, customerid
+FROM raw_invoice_lines WHERE quantity < 0
+"""
+
+MASKED_LINES_SQL = "SELECT source_file, load_date, id, " + ", ".join(
+    f"CASE WHEN quantity > 0 THEN {c} END AS {c}" for c in DATA_COLUMNS
+) + " FROM raw_invoice_lines"
+
+BATCH_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT load_date, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {_missing_sql(c)}) AS missing, "
+    f"count(DISTINCT {_present_sql(c)}) AS distinct_values FROM raw_invoice_lines GROUP BY load_date"
+    for c in RAW_COLUMNS
+    if c != "load_date"
+)
+
+LATE_LINES_SQL = """
+SELECT * FROM (
+  SELECT source_file, load_date, id, invoiceno,
+         CAST(try_strptime(invoicedate, '%m/%d/%Y %H:%M') AS DATE) AS sale_date,
+         CAST(date_diff('day', CAST(try_strptime(invoicedate, '%m/%d/%Y %H:%M') AS DATE), load_date) AS INTEGER)
+           AS lag_days
+  FROM raw_invoice_lines) WHERE lag_days > 1
+"""
+
+INGEST_AUDIT_SQL = """
+SELECT source_file, load_date, count(*) AS lines, count(invoiceno) AS invoice_values,
+       count(DISTINCT invoiceno) AS invoices, min(id) AS first_id, max(id) AS last_id
+FROM raw_invoice_lines GROUP BY source_file, load_date
+"""
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH arrived AS (
+  SELECT load_date, count(*) AS raw_rows,
+         count(*) FILTER (WHERE description IS NOT NULL AND customerid IS NOT NULL AND NOT isnan(customerid))
+           AS after_nulls
+  FROM raw_invoice_lines GROUP BY load_date),
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY load_date, {_DATA} ORDER BY source_file, id) AS rn
+    FROM raw_invoice_lines
+    WHERE description IS NOT NULL AND customerid IS NOT NULL AND NOT isnan(customerid)) WHERE rn = 1),
+f AS (SELECT load_date, quantile_cont(abs(quantity), 0.25) AS q1, quantile_cont(abs(quantity), 0.75) AS q3
+      FROM kept GROUP BY load_date),
+per AS (
+  SELECT k.load_date, any_value(q1) AS q1, any_value(q3) AS q3, any_value(q3 + 10 * (q3 - q1)) AS cap,
+         count(*) AS cleaned,
+         count(*) FILTER (WHERE quantity < 0) AS flipped,
+         count(*) FILTER (WHERE abs(quantity) > q3 + 10 * (q3 - q1)) AS qty_capped,
+         count(*) FILTER (WHERE unitprice > 750 AND NOT isnan(unitprice)) AS price_capped,
+         count(DISTINCT customerid) AS customers, count(DISTINCT stockcode) AS stockcodes,
+         sum(CASE WHEN abs(quantity) > q3 + 10 * (q3 - q1) THEN trunc(q3 + 10 * (q3 - q1)) ELSE abs(quantity) END
+             * CASE WHEN isnan(unitprice) THEN NULL WHEN unitprice > 750 THEN 750.0 ELSE unitprice END) AS value
+  FROM kept k JOIN f USING (load_date) GROUP BY k.load_date)
+SELECT a.load_date, raw_rows, after_nulls, cleaned, flipped, q1, q3, cap, qty_capped, price_capped,
+       customers, stockcodes, value
+FROM arrived a JOIN per USING (load_date)
+"""

@@ -65,23 +65,16 @@ def duck(data_dir: str, sql: str):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
+    if isinstance(v, bool) or v is None or isinstance(v, str):
+        return v
+    if isinstance(v, (int, float)) or type(v).__name__ == "Decimal":
+        f = float(v)
+        return ("nan",) if math.isnan(f) else round(f, 6)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, date):
-        return v
-    if hasattr(v, "__int__") and type(v).__name__ in ("Decimal", "int64", "int32"):
-        return int(v)
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0) for x in row)
-
-
 def normalized(rows):
     out = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
