@@ -154,3 +154,27 @@ COMPOSITE_LINE_KEYS_SQL = (
     + CLEANED_LINES_SQL
     + ")"
 )
+
+# Reference SQL (DuckDB): all staged lines cleaned as one batch; of equal lines
+# the first in (load_date, source_file, id) order is kept.
+CLEANED_AS_ONE_BATCH_SQL = """
+WITH complete AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY invoiceno, stockcode, description, quantity, invoicedate, unitprice, customerid, country
+      ORDER BY load_date, source_file, id) AS rn
+  FROM raw_invoice_lines
+  WHERE description IS NOT NULL AND customerid IS NOT NULL AND NOT isnan(customerid)
+), kept AS (
+  SELECT * REPLACE (abs(quantity) AS quantity) FROM complete WHERE rn = 1
+), fence AS (
+  SELECT quantile_cont(quantity, 0.75) + 10 * (quantile_cont(quantity, 0.75) - quantile_cont(quantity, 0.25)) AS cap
+  FROM kept
+)
+SELECT k.id, k.source_file, k.load_date, k.invoiceno, k.stockcode, k.description,
+       CASE WHEN k.quantity > f.cap THEN CAST(trunc(f.cap) AS BIGINT) ELSE k.quantity END AS quantity,
+       strptime(k.invoicedate, '%m/%d/%Y %H:%M') AS invoicedate,
+       CASE WHEN isnan(k.unitprice) THEN NULL WHEN k.unitprice > 750 THEN 750.0 ELSE k.unitprice END AS unitprice,
+       CAST(trunc(k.customerid) AS BIGINT) AS customerid,
+       k.country
+FROM kept k, fence f
+"""

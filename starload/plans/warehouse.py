@@ -22,7 +22,12 @@ from starload.operators.keys import max_or
 from starload.schemas import FACT_SALES
 from starload.session import join_small, run_folder, write_and_read
 from starload.sources import tables
-from starload.plans.cleaning import cleaned_as_one_batch, cleaned_lines
+from starload.plans.cleaning import (
+    CLEANED_AS_ONE_BATCH_SQL,
+    CLEANED_LINES_SQL,
+    cleaned_as_one_batch,
+    cleaned_lines,
+)
 
 
 def latest_load_day(spark: SparkSession, data_dir: str) -> dt.date:
@@ -316,3 +321,296 @@ def rekeyed_facts(spark: SparkSession, data_dir: str, run_date=None) -> DataFram
     )
     return quality.cascade_rekey(tables.stored_facts(spark, data_dir), key_map)
 
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the data folder's tables (registered under their
+# names) stating what the jobs above return; the tests compare against them.
+
+
+_RUN = "(SELECT CAST(max(load_date) AS TIMESTAMP) FROM raw_invoice_lines)"
+_CLEANED = f"c AS ({CLEANED_LINES_SQL})"
+_ONE = f"c1 AS ({CLEANED_AS_ONE_BATCH_SQL})"
+_LAST_BY = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {k} "
+    "ORDER BY load_date DESC, source_file DESC, id DESC) AS rn FROM {t}) WHERE rn = 1"
+)
+_FIRST_BY = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {k} "
+    "ORDER BY load_date, source_file, id) AS rn FROM {t}) WHERE rn = 1"
+)
+
+
+def _narrow(t: str) -> str:
+    return (
+        f"strftime({t}, '%Y-%m-%d') AS datekey, {t} AS invoicedate, strftime({t}, '%Y') AS year, "
+        f"strftime({t}, '%m') AS monthno, strftime({t}, '%B') AS monthname, strftime({t}, '%d') AS day, "
+        f"quarter({t}) AS quarter"
+    )
+
+
+def _wide(t: str, pad: bool = False) -> str:
+    month = f"rpad(strftime({t}, '%B'), 9, ' ')" if pad else f"strftime({t}, '%B')"
+    return (
+        f"{t} AS datekey, {t} AS invoicedate, strftime({t}, '%Y-%m-%d') AS date, strftime({t}, '%Y') AS year, "
+        f"strftime({t}, '%m') AS monthno, {month} AS monthname, strftime({t}, '%d') AS day, quarter({t}) AS quarter"
+    )
+
+
+_PRODUCT_PAIRS = f"""
+  pairs AS ({_FIRST_BY.format(k='stockcode, description', t='c1')}),
+  p AS (SELECT row_number() OVER (ORDER BY load_date, source_file, id) AS productid,
+               'Product-' || stockcode AS name, stockcode, description, {_RUN} AS processed_date FROM pairs)
+"""
+
+CUSTOMER_DIMENSION_SQL = f"""
+WITH {_ONE}
+SELECT customerid, country, 'Customer' || CAST(customerid AS VARCHAR) AS name, {_RUN} AS processed_date
+FROM ({_FIRST_BY.format(k='customerid', t='c1')})
+"""
+
+PRODUCT_DIMENSION_SQL = f"WITH {_ONE}, {_PRODUCT_PAIRS} SELECT * FROM p"
+
+DATE_DIMENSION_SQL = f"""
+WITH {_ONE}, r AS (SELECT min(invoicedate) AS lo, max(invoicedate) AS hi FROM c1),
+t AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS t FROM r)
+SELECT {_narrow('t')} FROM t
+"""
+
+INITIAL_FACTS_SQL = f"""
+WITH {_ONE}, {_PRODUCT_PAIRS}
+SELECT row_number() OVER (ORDER BY c1.load_date, c1.source_file, c1.id) AS saleskey, c1.invoiceno,
+       date_trunc('day', c1.invoicedate) AS datekey, c1.invoicedate, c1.customerid AS customerkey,
+       p.productid AS productkey, c1.unitprice, c1.quantity
+FROM c1 JOIN p ON p.stockcode = c1.stockcode AND p.description = c1.description
+"""
+
+_MERGED_CUSTOMERS = f"""
+  last_c AS ({_LAST_BY.format(k='customerid', t='c')}),
+  mc AS (
+    SELECT coalesce(s.customerid, l.customerid) AS customerid,
+           CASE WHEN l.customerid IS NOT NULL THEN l.country ELSE s.country END AS country,
+           'Customer' || CAST(coalesce(s.customerid, l.customerid) AS VARCHAR) AS name,
+           CASE WHEN l.customerid IS NOT NULL THEN {_RUN} ELSE s.processed_date END AS processed_date
+    FROM wh_dim_customer s FULL JOIN last_c l ON s.customerid = l.customerid)
+"""
+
+MERGED_CUSTOMERS_SQL = f"WITH {_CLEANED}, {_MERGED_CUSTOMERS} SELECT * FROM mc"
+
+_RENUMBERED_PRODUCTS = f"""
+  cand AS (
+    SELECT stockcode, description, processed_date AS stamp, 0 AS prio,
+           CAST(NULL AS DATE) AS d, CAST(NULL AS VARCHAR) AS f, productid AS o FROM wh_dim_product
+    UNION ALL
+    SELECT stockcode, description, {_RUN} + INTERVAL 1 DAY, 1, load_date, source_file, id FROM c),
+  best AS (
+    SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY stockcode ORDER BY stamp DESC NULLS FIRST, prio DESC, d DESC, f DESC, o DESC) AS rn
+      FROM cand) WHERE rn = 1),
+  rp AS (SELECT row_number() OVER (ORDER BY stockcode) AS productid, 'Product-' || stockcode AS name,
+                stockcode, description, stamp AS processed_date FROM best)
+"""
+
+MERGED_PRODUCTS_RENUMBERED_SQL = f"WITH {_CLEANED}, {_RENUMBERED_PRODUCTS} SELECT * FROM rp"
+
+_KEPT_PRODUCTS = f"""
+  kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stockcode ORDER BY productid) AS rn
+                          FROM wh_dim_product) WHERE rn = 1),
+  last_p AS ({_LAST_BY.format(k='stockcode', t='c')}),
+  merged AS (
+    SELECT k.productid, coalesce(k.stockcode, l.stockcode) AS stockcode,
+           CASE WHEN l.stockcode IS NOT NULL THEN l.description ELSE k.description END AS description,
+           CASE WHEN l.stockcode IS NOT NULL THEN {_RUN} ELSE k.processed_date END AS processed_date
+    FROM kept k FULL JOIN last_p l ON k.stockcode = l.stockcode),
+  sp AS (
+    SELECT CASE WHEN productid IS NULL
+                THEN (SELECT coalesce(max(productid), 0) FROM wh_dim_product)
+                     + row_number() OVER (PARTITION BY productid IS NULL ORDER BY stockcode)
+                ELSE productid END AS productid,
+           'Product-' || stockcode AS name, stockcode, description, processed_date
+    FROM merged)
+"""
+
+MERGED_PRODUCTS_KEEPING_KEYS_SQL = f"WITH {_CLEANED}, {_KEPT_PRODUCTS} SELECT * FROM sp"
+
+_EXTENSION = """
+  r AS (SELECT (SELECT max(invoicedate) FROM wh_dim_date) AS old, (SELECT max(invoicedate) FROM c) AS new),
+  ext AS (SELECT unnest(generate_series(old + INTERVAL 1 DAY, new, INTERVAL 1 DAY)) AS t FROM r WHERE new > old)
+"""
+
+CALENDAR_DAYS_AFTER_SQL = f"WITH {_CLEANED}, {_EXTENSION} SELECT {_narrow('t')} FROM ext"
+
+CALENDAR_DAYS_AFTER_WIDE_SQL = f"WITH {_CLEANED}, {_EXTENSION} SELECT {_wide('t', pad=True)} FROM ext"
+
+CALENDAR_DAYS_BOTH_WAYS_SQL = f"""
+WITH {_CLEANED}, s AS (SELECT DISTINCT CAST(datekey AS DATE) AS d FROM wh_dim_date),
+b AS (SELECT least((SELECT min(d) FROM s), (SELECT min(CAST(invoicedate AS DATE)) FROM c)) AS lo,
+             greatest((SELECT max(d) FROM s), (SELECT max(CAST(invoicedate AS DATE)) FROM c)) AS hi),
+t AS (SELECT unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS t FROM b)
+SELECT {_wide('t')} FROM t WHERE CAST(t AS DATE) NOT IN (SELECT d FROM s)
+"""
+
+CALENDAR_GAP_DAYS_SQL = f"""
+WITH {_CLEANED}, s AS (SELECT DISTINCT CAST(datekey AS DATE) AS d FROM wh_dim_date),
+mm AS (SELECT min(d) AS lo, max(d) AS hi FROM s)
+SELECT CAST(invoicedate AS DATE) AS sale_date, count(*) AS lines,
+       CASE WHEN CAST(invoicedate AS DATE) < any_value(lo) THEN 'before'
+            WHEN CAST(invoicedate AS DATE) > any_value(hi) THEN 'after' ELSE 'inside' END AS side
+FROM c, mm WHERE CAST(invoicedate AS DATE) NOT IN (SELECT d FROM s)
+GROUP BY CAST(invoicedate AS DATE)
+"""
+
+STAR_JOINED_LINES_SQL = f"""
+WITH {_CLEANED}
+SELECT c.source_file, c.load_date, c.id, c.invoiceno, c.invoicedate AS datekey, c.invoicedate,
+       c.customerid AS customerkey, p.productid AS productkey, c.unitprice, c.quantity
+FROM c JOIN wh_dim_product p ON p.stockcode = c.stockcode AND p.description = c.description
+WHERE c.customerid IN (SELECT customerid FROM wh_dim_customer)
+  AND CAST(c.invoicedate AS DATE) IN (SELECT CAST(invoicedate AS DATE) FROM wh_dim_date)
+"""
+
+NATURAL_KEY_FACTS_SQL = f"""
+WITH {_CLEANED}
+SELECT c.invoiceno || c.stockcode AS saleskey, c.invoiceno, c.invoicedate AS datekey, c.customerid AS customerkey,
+       c.stockcode AS productkey, c.unitprice, c.quantity
+FROM c JOIN wh_dim_product p ON p.stockcode = c.stockcode AND p.description = c.description
+WHERE c.customerid IN (SELECT customerid FROM wh_dim_customer)
+"""
+
+CUSTOMER_COUNTRY_CHANGES_SQL = f"""
+WITH {_CLEANED}, last_c AS ({_LAST_BY.format(k='customerid', t='c')}),
+cnt AS (SELECT customerid, count(DISTINCT country) AS countries FROM c GROUP BY customerid)
+SELECT s.customerid, s.country AS stored_country, l.country AS new_country, cnt.countries
+FROM wh_dim_customer s JOIN last_c l ON l.customerid = s.customerid JOIN cnt ON cnt.customerid = s.customerid
+WHERE s.country IS DISTINCT FROM l.country
+"""
+
+PRODUCT_DESCRIPTION_CHANGES_SQL = f"""
+WITH {_CLEANED}, last_p AS ({_LAST_BY.format(k='stockcode', t='c')}),
+cnt AS (SELECT stockcode, count(DISTINCT description) AS descriptions FROM c GROUP BY stockcode),
+fs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stockcode ORDER BY productid) AS rn
+                      FROM wh_dim_product) WHERE rn = 1)
+SELECT l.stockcode, fs.description AS stored_description, l.description AS new_description, cnt.descriptions
+FROM last_p l JOIN fs ON fs.stockcode = l.stockcode JOIN cnt ON cnt.stockcode = l.stockcode
+WHERE NOT EXISTS (SELECT 1 FROM wh_dim_product p WHERE p.stockcode = l.stockcode AND p.description = l.description)
+"""
+
+_PAIR_WINNER = f"""
+  firsts AS ({_FIRST_BY.format(k='stockcode, description', t='c')}),
+  w AS ({_LAST_BY.format(k='stockcode', t='firsts')})
+"""
+
+UPDATED_PRODUCTS_SQL = f"""
+WITH {_CLEANED}, {_PAIR_WINNER}
+SELECT p.productid, p.name, p.stockcode, coalesce(w.description, p.description) AS description, p.processed_date
+FROM wh_dim_product p LEFT JOIN w ON w.stockcode = p.stockcode
+"""
+
+INSERTED_PRODUCTS_SQL = f"""
+WITH {_CLEANED},
+unseen AS (SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM wh_dim_product p WHERE p.stockcode = c.stockcode)),
+firsts AS ({_FIRST_BY.format(k='stockcode, description', t='unseen')})
+SELECT (SELECT coalesce(max(productid), 0) FROM wh_dim_product)
+         + row_number() OVER (ORDER BY load_date, source_file, id) AS productid,
+       'Product-' || stockcode AS name, stockcode, description, CAST(NULL AS TIMESTAMP) AS processed_date
+FROM firsts
+"""
+
+UPDATED_CUSTOMERS_SQL = f"""
+WITH {_CLEANED}, last_c AS ({_LAST_BY.format(k='customerid', t='c')})
+SELECT s.customerid, CASE WHEN l.customerid IS NOT NULL THEN l.country ELSE s.country END AS country,
+       s.name, s.processed_date
+FROM wh_dim_customer s LEFT JOIN last_c l ON l.customerid = s.customerid
+"""
+
+INSERTED_CUSTOMERS_SQL = f"""
+WITH {_CLEANED},
+unseen AS (SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM wh_dim_customer s WHERE s.customerid = c.customerid))
+SELECT customerid, country, 'Customer' || CAST(customerid AS VARCHAR) AS name, CAST(NULL AS TIMESTAMP) AS processed_date
+FROM ({_FIRST_BY.format(k='customerid', t='unseen')})
+"""
+
+UPSERTED_PRODUCTS_SQL = f"SELECT * FROM ({UPDATED_PRODUCTS_SQL}) UNION ALL SELECT * FROM ({INSERTED_PRODUCTS_SQL})"
+UPSERTED_CUSTOMERS_SQL = f"SELECT * FROM ({UPDATED_CUSTOMERS_SQL}) UNION ALL SELECT * FROM ({INSERTED_CUSTOMERS_SQL})"
+
+LINES_WITH_KNOWN_CODES_SQL = f"WITH {_CLEANED} SELECT * FROM c WHERE stockcode IN (SELECT stockcode FROM wh_dim_product)"
+
+LINES_WITH_NEW_CODES_SQL = (
+    f"WITH {_CLEANED} SELECT * FROM c "
+    "WHERE NOT EXISTS (SELECT 1 FROM wh_dim_product p WHERE p.stockcode = c.stockcode)"
+)
+
+LINES_NOT_IN_STORED_CODES_SQL = (
+    f"WITH {_CLEANED} SELECT * FROM c WHERE stockcode NOT IN (SELECT stockcode FROM wh_dim_product)"
+)
+
+LATEST_PLUS_UNSEEN_SQL = f"""
+WITH {_CLEANED}, {_RENUMBERED_PRODUCTS}
+SELECT stockcode, description FROM best
+UNION ALL
+SELECT stockcode, description FROM c WHERE stockcode NOT IN (SELECT stockcode FROM wh_dim_product)
+"""
+
+CUSTOMERS_WITHOUT_LOAD_DAY_SQL = (
+    f"SELECT * FROM wh_dim_customer WHERE processed_date IS DISTINCT FROM TIMESTAMP '{REMOVED_LOAD_DAY}'"
+)
+
+FACTS_WITHOUT_DELETED_CUSTOMERS_SQL = f"""
+SELECT * FROM wh_fact_sales f WHERE NOT EXISTS (
+  SELECT 1 FROM wh_dim_customer s
+  WHERE s.processed_date = TIMESTAMP '{REMOVED_LOAD_DAY}' AND s.customerid = f.customerkey)
+"""
+
+REKEYED_FACTS_SQL = f"""
+WITH {_CLEANED}, {_RENUMBERED_PRODUCTS},
+m AS (SELECT s.productid AS old_key, rp.productid AS new_key
+      FROM wh_dim_product s JOIN rp ON rp.stockcode = s.stockcode)
+SELECT f.saleskey, f.productkey AS old_productkey, coalesce(m.new_key, f.productkey) AS productkey
+FROM wh_fact_sales f LEFT JOIN m ON m.old_key = f.productkey
+"""
+
+_REFRESHED = f"""
+  {_CLEANED}, {_RENUMBERED_PRODUCTS}, {_MERGED_CUSTOMERS}, {_EXTENSION},
+  days AS (SELECT CAST(invoicedate AS DATE) AS d FROM wh_dim_date UNION SELECT CAST(t AS DATE) FROM ext),
+  flagged AS (
+    SELECT c.*, rp.productid,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM rp x WHERE x.stockcode = c.stockcode AND x.description = c.description)
+                THEN 'description'
+                WHEN c.customerid NOT IN (SELECT customerid FROM mc) THEN 'customer'
+                WHEN CAST(c.invoicedate AS DATE) NOT IN (SELECT d FROM days) THEN 'date' END AS reason
+    FROM c LEFT JOIN rp ON rp.stockcode = c.stockcode AND rp.description = c.description)
+"""
+
+APPENDED_FACTS_SQL = f"""
+WITH {_REFRESHED}
+SELECT (SELECT coalesce(max(saleskey), 0) FROM wh_fact_sales)
+         + row_number() OVER (ORDER BY load_date, source_file, id) AS saleskey,
+       invoiceno, invoicedate AS datekey, invoicedate, customerid AS customerkey, productid AS productkey,
+       unitprice, quantity
+FROM flagged WHERE reason IS NULL
+"""
+
+DROPPED_LINES_SQL = f"""
+WITH {_REFRESHED}
+SELECT source_file, load_date, id, invoiceno, stockcode, description, invoicedate, customerid, reason
+FROM flagged WHERE reason IS NOT NULL
+"""
+
+APPENDED_FACTS_SAFE_SQL = f"""
+WITH {_CLEANED}, {_KEPT_PRODUCTS}
+SELECT (SELECT coalesce(max(saleskey), 0) FROM wh_fact_sales)
+         + row_number() OVER (ORDER BY c.load_date, c.source_file, c.id) AS saleskey,
+       c.invoiceno, date_trunc('day', c.invoicedate) AS datekey, c.invoicedate, c.customerid AS customerkey,
+       sp.productid AS productkey, c.unitprice, c.quantity
+FROM c JOIN sp ON sp.stockcode = c.stockcode
+"""
+
+FACTS_OVERLAP_SQL = f"""
+WITH new AS ({APPENDED_FACTS_SQL}),
+allrows AS (
+  SELECT invoiceno, datekey, invoicedate, customerkey, productkey, unitprice, quantity FROM wh_fact_sales
+  UNION ALL
+  SELECT invoiceno, datekey, invoicedate, customerkey, productkey, unitprice, quantity FROM new)
+SELECT (SELECT count(*) FROM wh_fact_sales) AS stored_rows, (SELECT count(*) FROM new) AS new_rows,
+       (SELECT count(*) FROM allrows) - (SELECT count(*) FROM (SELECT DISTINCT * FROM allrows)) AS repeated
+"""
