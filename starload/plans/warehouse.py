@@ -22,6 +22,7 @@ from starload.operators.keys import max_or
 from starload.schemas import FACT_SALES
 from starload.session import join_small, run_folder, write_and_read
 from starload.sources import tables
+from starload.sources.sql import run_sql
 from starload.plans.cleaning import (
     CLEANED_AS_ONE_BATCH_SQL,
     CLEANED_LINES_SQL,
@@ -72,6 +73,32 @@ def merged_customers(spark: SparkSession, data_dir: str, run_date=None) -> DataF
     return dims.scd1_customer(tables.stored_customers(spark, data_dir), cleaned_lines(spark, data_dir), run_date)
 
 
+# The Type 1 customer merge as a stored Spark SQL statement: each customer's last
+# line (greatest load_date, source_file, id) is found by an aggregation, so a
+# customer with a very large share of lines is combined on the map side rather
+# than sorted in one task, then a full outer join keeps untouched customers.
+CUSTOMER_MERGE_STATEMENT = """
+WITH last_line AS (
+  SELECT customerid, max_by(country, struct(load_date, source_file, id)) AS country
+  FROM {lines}
+  GROUP BY customerid)
+SELECT coalesce(s.customerid, l.customerid) AS customerid,
+       CASE WHEN l.customerid IS NOT NULL THEN l.country ELSE s.country END AS country,
+       concat('Customer', CAST(coalesce(s.customerid, l.customerid) AS STRING)) AS name,
+       CASE WHEN l.customerid IS NOT NULL THEN CAST(:run_date AS TIMESTAMP_NTZ)
+            ELSE s.processed_date END AS processed_date
+FROM {stored} s FULL OUTER JOIN last_line l ON s.customerid = l.customerid
+"""
+
+
+def merged_customers_by_sql(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """The Type 1 customer merge run as a stored Spark SQL statement; equal to ``merged_customers``."""
+    run_date = run_date or latest_load_day(spark, data_dir)
+    stored = tables.stored_customers(spark, data_dir).select("customerid", "country", "processed_date")
+    lines = cleaned_lines(spark, data_dir).select("customerid", "country", "load_date", "source_file", "id")
+    return run_sql(spark, CUSTOMER_MERGE_STATEMENT, {"stored": stored, "lines": lines}, {"run_date": run_date})
+
+
 def merged_products_renumbered(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
     """Stored products merged by stamp order, one row per code, all keys renumbered."""
     run_date = run_date or latest_load_day(spark, data_dir)
