@@ -22,12 +22,6 @@ from pyspark.sql import functions as F
 from starload.session import checked_broadcast
 
 
-def _partitions(df: DataFrame, parts: int | None) -> int:
-    if parts:
-        return parts
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def dense_keys(
     df: DataFrame,
     order: list[str],
@@ -40,15 +34,18 @@ def dense_keys(
     Keys are unique and gap-free. Rows equal on every order column get
     consecutive keys in no fixed order among themselves.
     """
-    n = _partitions(df, parts)
+    # Without a fixed count the ranges start from the session's shuffle partition
+    # count and adaptive execution merges neighbouring small ranges, which keeps
+    # them contiguous and in order.
+    ranged = df.repartitionByRange(parts, *order) if parts else df.repartitionByRange(*order)
     pid = F.spark_partition_id().cast("long")
     numbered = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("_part", pid)
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid, 33))
         .checkpoint(eager=True)
     )
+    n = numbered.rdd.getNumPartitions()
     counts = numbered.groupBy("_part").agg(F.count("*").alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))

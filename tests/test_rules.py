@@ -158,3 +158,25 @@ def test_approximate_answers_within_bounds(spark):
     for r in profiles.approx_distinct_counts(spark, data_dir).collect():
         c, s = exact[r.load_date]
         assert abs(r.customers - c) <= 0.05 * c and abs(r.stockcodes - s) <= 0.05 * s
+
+
+def test_dense_keys_with_adaptive_ranges_match_row_number(spark):
+    # Small advisory partitions make adaptive execution merge some ranges and keep others apart.
+    confs = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    old = {k: spark.conf.get(k) for k in confs}
+    for k, v in confs.items():
+        spark.conf.set(k, v)
+    try:
+        df = spark.range(0, 20000).select((F.col("id") * 7919 % 20000).alias("v"), (F.col("id") % 3).alias("g"))
+        keyed = dense_keys(df, ["g", "v"], "k", 10)
+        assert 1 < keyed.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+        got = [(r.g, r.v, r.k) for r in keyed.orderBy("g", "v").collect()]
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    brute = sorted((r.g, r.v) for r in df.collect())
+    assert got == [(g, v, i + 10) for i, (g, v) in enumerate(brute)]
