@@ -87,12 +87,20 @@ def dim_date_midnight(sales: DataFrame) -> DataFrame:
     return wide_rows(_times(spark, lo, hi))
 
 
-def extend_after(calendar: DataFrame, sales: DataFrame, pad_month: bool = False, wide: bool = False) -> DataFrame:
+def extend_after(
+    calendar: DataFrame,
+    sales: DataFrame,
+    pad_month: bool = False,
+    wide: bool = False,
+    first_offset: dt.timedelta = dt.timedelta(days=1),
+) -> DataFrame:
     """Days appended after the calendar's latest time up to the latest sale.
 
     With ``old`` the latest calendar time and ``new`` the latest sale, one row
-    per ``old + k days`` (k >= 1) not after ``new``; nothing if ``new`` is not
-    later. Earlier sales never extend the calendar.
+    per ``old + first_offset + k days`` (k >= 0) not after ``new``; nothing if
+    ``new`` is not later. Earlier sales never extend the calendar. An offset
+    under a day (one notebook starts one minute after ``old``) gives a first
+    row on ``old``'s own day, repeating that day.
     """
     old = calendar.agg(F.max("invoicedate")).first()[0]
     new = sales.agg(F.max("invoicedate")).first()[0]
@@ -100,7 +108,7 @@ def extend_after(calendar: DataFrame, sales: DataFrame, pad_month: bool = False,
     if old is None or new is None or new <= old:
         times = _times(spark, None, None)
     else:
-        times = _times(spark, old + dt.timedelta(days=1), new)
+        times = _times(spark, old + first_offset, new)
     return wide_rows(times, pad_month=pad_month) if wide else narrow_rows(times)
 
 

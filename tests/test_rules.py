@@ -180,3 +180,17 @@ def test_dense_keys_with_adaptive_ranges_match_row_number(spark):
             spark.conf.set(k, v)
     brute = sorted((r.g, r.v) for r in df.collect())
     assert got == [(g, v, i + 10) for i, (g, v) in enumerate(brute)]
+
+
+def test_extension_one_minute_after_latest_repeats_its_day(spark):
+    stored = cal.narrow_rows(spark.createDataFrame([(dt.datetime(2024, 1, 10, 8, 26),)], "t timestamp_ntz"))
+    df = lines(spark, [dict(invoicedate=dt.datetime(2024, 1, 12, 9, 0))])
+    by_day = [r.invoicedate for r in cal.extend_after(stored, df).orderBy("invoicedate").collect()]
+    assert by_day == [dt.datetime(2024, 1, 11, 8, 26), dt.datetime(2024, 1, 12, 8, 26)]
+    minute = cal.extend_after(stored, df, wide=True, first_offset=dt.timedelta(minutes=1))
+    rows = [(r.date, r.invoicedate) for r in minute.orderBy("invoicedate").collect()]
+    assert rows == [
+        ("2024-01-10", dt.datetime(2024, 1, 10, 8, 27)),
+        ("2024-01-11", dt.datetime(2024, 1, 11, 8, 27)),
+        ("2024-01-12", dt.datetime(2024, 1, 12, 8, 27)),
+    ]
