@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.llm.corpus import documents
@@ -82,11 +82,11 @@ def read_token_ids(spark: SparkSession, path: str, doc_ids: Iterable[int] | None
     them are skipped by their statistics and Bloom filters.
     """
     stored = spark.read.schema("doc_id long, part int, start long, n_tokens int, ids array<int>").orc(path)
-    before = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     # One row per file.
-    before = F.broadcast(before.alias("a").join(before.alias("b"), F.col("b.part") < F.col("a.part"), "left").groupBy("a.part").agg(F.coalesce(F.sum("b.n"), F.lit(0)).alias("ahead")))
+    sizes = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("ahead"))
     wanted = stored if doc_ids is None else stored.where(F.col("doc_id").isin(list(doc_ids)))
-    return wanted.join(before, "part").select("doc_id", (F.col("start") + F.col("ahead")).alias("start"), "n_tokens", "ids")
+    return wanted.join(F.broadcast(before), "part").select("doc_id", (F.col("start") + F.col("ahead")).alias("start"), "n_tokens", "ids")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
