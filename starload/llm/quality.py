@@ -31,6 +31,11 @@ MIN_CHARS, MAX_CHAR_DISTANCE = 100, 0.3
 MIN_WORDS, MAX_WORD_DISTANCE = 40, 0.21
 
 
+ADDED = [
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "char_distance", "word_distance", "kept"
+]
+
+
 def _with_words(docs: DataFrame, text_col: str) -> DataFrame:
     """Add ``q_text``, ``q_words`` and ``q_left``, the lengths left after taking out each character class in turn."""
     told = docs.withColumn("q_text", F.coalesce(F.col(text_col), F.lit("")))
@@ -181,9 +186,10 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Da
     usual = (F.coalesce("char_distance", F.lit(0.0)) <= MAX_CHAR_DISTANCE) & (
         F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE
     )
-    return told.withColumn("kept", ~F.col("base_failed") & usual).drop(
-        "q_text", "q_words", "q_left", "q_chars", "q_common", "q_lines"
-    )
+    told = told.withColumn("kept", ~F.col("base_failed") & usual)
+    # Generated columns keep a later filter on them from computing all steps again per word.
+    kept = [F.col(f"`{name}`") for name in docs.columns if name not in ADDED]
+    return told.select(*kept, F.inline_outer(F.array(F.struct(*ADDED))))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
