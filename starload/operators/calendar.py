@@ -25,8 +25,9 @@ def _times(spark: SparkSession, first, last, step_days: int = 1) -> DataFrame:
     """One row per ``first + k days`` (k >= 0) not after ``last``; none when first > last."""
     if first is None or last is None or first > last:
         return spark.range(0).select(F.lit(None).cast("timestamp_ntz").alias("t"))
-    lo = F.lit(first).cast("timestamp_ntz")
-    hi = F.lit(last).cast("timestamp_ntz")
+    # From text: a literal made of a datetime would pass through the session's time zone.
+    lo = F.lit(first.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi = F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz")
     step = F.make_dt_interval(F.lit(step_days))
     return spark.range(1).select(F.explode(F.sequence(lo, hi, step)).alias("t"))
 

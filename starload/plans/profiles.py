@@ -238,7 +238,9 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("stockcode").alias("stockcodes"),
         F.sum(capped_qty * price).alias("value"),
     )
-    return arrived.join(per_batch, "load_date").select(
+    # A day without any complete line still arrived: its counts are 0 and it has no fences.
+    counts = ["cleaned", "flipped", "qty_capped", "price_capped", "customers", "stockcodes"]
+    return arrived.join(per_batch, "load_date", "left").fillna(0, counts).select(
         "load_date", "raw_rows", "after_nulls", "cleaned", "flipped", "q1", "q3", "cap",
         "qty_capped", "price_capped", "customers", "stockcodes", "value",
     )
@@ -427,7 +429,8 @@ per AS (
          sum(CASE WHEN abs(quantity) > q3 + 10 * (q3 - q1) THEN trunc(q3 + 10 * (q3 - q1)) ELSE abs(quantity) END
              * CASE WHEN isnan(unitprice) THEN NULL WHEN unitprice > 750 THEN 750.0 ELSE unitprice END) AS value
   FROM kept k JOIN f USING (load_date) GROUP BY k.load_date)
-SELECT a.load_date, raw_rows, after_nulls, cleaned, flipped, q1, q3, cap, qty_capped, price_capped,
-       customers, stockcodes, value
-FROM arrived a JOIN per USING (load_date)
+SELECT a.load_date, raw_rows, after_nulls, coalesce(cleaned, 0) AS cleaned, coalesce(flipped, 0) AS flipped,
+       q1, q3, cap, coalesce(qty_capped, 0) AS qty_capped, coalesce(price_capped, 0) AS price_capped,
+       coalesce(customers, 0) AS customers, coalesce(stockcodes, 0) AS stockcodes, value
+FROM arrived a LEFT JOIN per USING (load_date)
 """
