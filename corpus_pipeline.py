@@ -31,10 +31,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
+    """Keep the document with the smallest id of every group of near copies.
+
+    Rows without an id, or with the same id and another text, are documents of their own.
+    """
     classes = simhash.near_duplicates(docs, width=4, max_bits=4)
     stays = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("stays"))
-    return docs.join(stays, docs["doc_id"].eqNullSafe(F.col("stays")), "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(stays, docs["doc_id"].eqNullSafe(F.col("stays")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
