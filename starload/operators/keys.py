@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.session import checked_broadcast
+from starload.session import join_small, run_folder, write_and_read
 
 
 def dense_keys(
@@ -43,14 +43,14 @@ def dense_keys(
         ranged.sortWithinPartitions(*order)
         .withColumn("_part", pid)
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid, 33))
-        .checkpoint(eager=True)
     )
-    n = numbered.rdd.getNumPartitions()
+    # Stored by columns, so that counting the ranges reads one column only.
+    numbered = write_and_read(numbered, run_folder(df.sparkSession, "keys"))
     counts = numbered.groupBy("_part").agg(F.count("*").alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     return (
-        numbered.join(checked_broadcast(offsets, n), "_part")
+        join_small(numbered, offsets, "_part")
         .withColumn(key, F.col("_offset") + F.col("_pos") + F.lit(start))
         .drop("_part", "_pos", "_offset")
     )

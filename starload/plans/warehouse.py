@@ -19,7 +19,6 @@ from starload.operators import dimensions as dims
 from starload.operators import facts
 from starload.operators import quality
 from starload.operators.keys import max_or
-from starload.schemas import FACT_SALES
 from starload.session import join_small, run_folder, write_and_read
 from starload.sources import tables
 from starload.sources.sql import run_sql
@@ -169,17 +168,17 @@ def dropped_lines(spark: SparkSession, data_dir: str, run_date=None) -> DataFram
 def appended_facts_safe(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
     """Every cleaned line appended: product by code, day at midnight, keys after the maximum.
 
-    Lines that cannot be resolved (no code) are written apart as rejects; the
-    new rows are checked against the stored fact schema before being returned.
+    The new rows are checked against the stored fact table's schema before anything is
+    written. Lines that cannot be resolved (no code) are written apart as rejects.
     """
     run_date = run_date or latest_load_day(spark, data_dir)
     stored = tables.stored_facts(spark, data_dir)
     cleaned = cleaned_lines(spark, data_dir)
     products = dims.scd1_product_safe(tables.stored_products(spark, data_dir), cleaned, run_date)
     new, rejects = facts.fact_append_safe(cleaned, products, max_or(stored, "saleskey", 0))
-    rejects.write.mode("overwrite").parquet(run_folder(spark, "fact_rejects"))
     new = new.drop("load_date")
-    quality.check_schema(new, FACT_SALES, "fact_sales")
+    quality.check_schema(new, stored.schema, "fact_sales")
+    rejects.write.mode("overwrite").parquet(run_folder(spark, "fact_rejects"))
     return new
 
 
