@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.corpus import documents
 from starload.llm.quality import COMMON_WORDS, SPACE
+from starload.session import run_folder, write_and_read
 
 CHAIN_WORDS = 3
 # One word in this many is an anchor by its hash, for texts without common words.
@@ -74,6 +75,63 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(long == 0, 1.0).when(short * 100 < long, 0.0).otherwise(both / (F.size(a) + F.size(b) - both))
 
 
+def near_sets(
+    docs: DataFrame, asked: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8
+) -> tuple[DataFrame, DataFrame]:
+    """Find all documents whose signatures are like those of the documents in ``asked``.
+
+    ``asked`` has the ids to search for in its column ``id_col``. Returns the members
+    ``(id_col, set_id)``, one row per row of ``docs``, and the pairs ``(set_id, near_id,
+    likeness)`` of different sets with a Jaccard similarity of at least ``least``, where
+    a document of ``set_id`` was asked for. Documents with equal signatures share a set
+    and are compared once. Texts without words share one set that is like no other.
+
+    Sets are partitioned by length so that like ones are in the same or neighbouring
+    partitions. A pair is compared if it shares one of the rarest signatures of both,
+    as many as a like pair cannot avoid, and if the lengths allow the similarity.
+    """
+    folder = run_folder(docs.sparkSession, "spot-signatures")
+    told = with_signatures(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", "own")
+    told = told.select("id", F.array_sort("own").alias("own")).withColumn("set_id", F.xxhash64("own"))
+    told = write_and_read(told, f"{folder}/members")
+    sets = told.groupBy("set_id").agg(F.first("own").alias("own"))
+    sets = write_and_read(sets.where(F.size("own") > 0), f"{folder}/sets")
+
+    spread = sets.select("set_id", F.explode("own").alias("signature"))
+    counts = spread.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
+    by_rarity = F.array_sort(F.collect_list(F.struct("n", "signature")))
+    ranked = spread.join(counts, "signature").groupBy("set_id").agg(by_rarity.alias("ranked"))
+    # The margins keep rounding from losing a pair that is just like enough.
+    length = F.size("ranked")
+    needed = F.ceil(length * least - 1e-9).cast("int")
+    keys = ranked.select(
+        "set_id",
+        length.alias("length"),
+        F.floor(F.log(length) / (1e-9 - math.log(least))).alias("part"),
+        F.explode(F.slice("ranked", F.lit(1), length - needed + 1)["signature"]).alias("signature"),
+    )
+    keys = write_and_read(keys, f"{folder}/keys")
+
+    wanted = told.join(asked.select(F.col(id_col).alias("id")), "id", "left_semi").select("set_id")
+    probes = keys.join(wanted, "set_id", "left_semi").select(
+        "set_id", F.col("length").alias("own_length"), "signature", F.explode(F.sequence(F.col("part") - 1, F.col("part") + 1)).alias("part")
+    )
+    fits = F.least("length", "own_length") >= F.greatest("length", "own_length") * least - 1e-9
+    found = (
+        probes.join(keys.withColumnRenamed("set_id", "near_id"), ["signature", "part"])
+        .where((F.col("set_id") != F.col("near_id")) & fits)
+        .select("set_id", "near_id")
+        .distinct()
+    )
+    pairs = (
+        found.join(sets, "set_id")
+        .join(sets.select(F.col("set_id").alias("near_id"), F.col("own").alias("near")), "near_id")
+        .select("set_id", "near_id", likeness(F.col("own"), F.col("near")).alias("likeness"))
+        .where(F.col("likeness") >= least)
+    )
+    return told.select(F.col("id").alias(id_col), "set_id"), pairs
+
+
 def _bucket(key: Column, starts: list[int]) -> Column:
     """Index of the last start that is not above ``key``, by binary search; 0 for a null key."""
     table = F.array(*[F.lit(s).cast("long") for s in starts])

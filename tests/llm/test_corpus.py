@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starload.llm import (
@@ -162,7 +163,6 @@ def test_quality_counts_equal_brute_force(spark, docs, rows):
         covered = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(5)}
         return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
 
-    from pyspark.sql import functions as F
 
     got = quality.judge(docs.withColumns({"lang": F.lit("en"), "n_words": F.lit("clash")})).where("n_words >= 0").collect()
     told = collections.Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in got)
@@ -216,7 +216,6 @@ def test_toxic_texts_score_higher(spark):
 
 def test_neighbours_and_signatures(spark, rows, monkeypatch):
     monkeypatch.setattr(spot_signatures, "BUCKET_DOCUMENTS", 7)
-    from pyspark.sql import functions as F
 
     known = sorted({i: t or "" for i, t in rows}.items())
     frame = spark.createDataFrame(known, "doc_id long, text string").repartition(4)
@@ -225,3 +224,33 @@ def test_neighbours_and_signatures(spark, rows, monkeypatch):
     assert got == {i: known[(n + 1) % len(known)][1] for n, (i, _) in enumerate(known)}
     signed = {r.doc_id: r.s for r in spot_signatures.with_signatures(frame, "text", "s").collect()}
     assert set(signed[3 * 3]) == set(signed[60 * 3]) and not signed[64 * 3] and signed[66 * 3]
+
+
+def test_near_signature_sets_equal_brute_force(spark):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(12):
+        base = " ".join(sentence(rng, 12) for _ in range(8)).split()
+        for edits in (0, 0, 1, 2, 4, 9):
+            copy = list(base)
+            for _ in range(edits):
+                copy[rng.randrange(len(copy))] = "changed"
+            texts.append(" ".join(copy))
+    texts += [None, "", "  ", "one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("own", F.lit("clash"))
+    asked = docs.where("doc_id % 3 = 0").select("doc_id")
+    members, pairs = spot_signatures.near_sets(docs, asked)
+    member = {r.doc_id: r.set_id for r in members.collect()}
+    signed = spot_signatures.with_signatures(docs.drop("own"), "text", "own").collect()
+    own = {member[r.doc_id]: set(r.own) for r in signed}
+    assert len(member) == len(texts) and all(own[member[r.doc_id]] == set(r.own) for r in signed)
+    want = {
+        (a, b): len(own[a] & own[b]) / len(own[a] | own[b])
+        for a in {member[i] for i in range(0, len(texts), 3)}
+        for b in own
+        if a != b and own[a] and len(own[a] & own[b]) >= 0.8 * len(own[a] | own[b])
+    }
+    assert len(want) > 20
+    assert {(r.set_id, r.near_id): r.likeness for r in pairs.collect()} == pytest.approx(want)
+    empty, none = spot_signatures.near_sets(docs.limit(0), asked)
+    assert empty.count() == none.count() == 0
