@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 # Chunks remembered by a worker process; about 40 bytes each.
 REMEMBERED_CHUNKS = 2_500_000
 # Text cut at a time, in bytes.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 8 << 20
 CUT = "\x1f"
 # Two white-space characters in a row, or the cutting mark itself.
 IRREGULAR = r"[\s\x0b\x1c-\x1f\x85\p{Z}]{2}|\x1f"
@@ -61,6 +61,8 @@ class ChunkEncoder:
             for first, ids, ends in self._encode_slice(texts.slice(done, upto - done)):
                 yield done + first, ids, ends
             done = upto
+            # Workers live on between tasks; what a slice took goes back to the system.
+            pa.default_memory_pool().release_unused()
 
     def _encode_slice(self, texts: pa.StringArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         chunks, chunk_ends = self._chunks(texts)
