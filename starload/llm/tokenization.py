@@ -61,8 +61,6 @@ class ChunkEncoder:
             for first, ids, ends in self._encode_slice(texts.slice(done, upto - done)):
                 yield done + first, ids, ends
             done = upto
-            # Workers live on between tasks; what a slice took goes back to the system.
-            pa.default_memory_pool().release_unused()
 
     def _encode_slice(self, texts: pa.StringArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         chunks, chunk_ends = self._chunks(texts)
