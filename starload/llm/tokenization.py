@@ -22,10 +22,10 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 from tokenizers import Tokenizer
 
-# Chunks remembered by a worker process; about 40 bytes each.
-REMEMBERED_CHUNKS = 2_500_000
+# Chunks remembered by a worker process; with their lookup table about 100 bytes each.
+REMEMBERED_CHUNKS = 500_000
 # Text cut at a time, in bytes.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 CUT = "\x1f"
 # Two white-space characters in a row, or the cutting mark itself.
 IRREGULAR = r"[\s\x0b\x1c-\x1f\x85\p{Z}]{2}|\x1f"
