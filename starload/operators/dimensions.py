@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import member_name
@@ -113,6 +113,31 @@ def scd1_customer(stored: DataFrame, cleaned: DataFrame, run_date) -> DataFrame:
     )
 
 
+def customer_versions(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Every country a customer had, with the days from and to which it held (Type 2).
+
+    A customer's states are its stored row and then, per load day, the country of its
+    last line. A state opens a version when its country differs from the state before;
+    null is a country like any other. ``valid_to`` is null for the open version.
+    """
+    daily = last_values(cleaned, ["customerid", "load_date"], ["country"])
+    states = stored.select(
+        "customerid", "country", F.to_date("processed_date").alias("valid_from"), F.lit(0).alias("_sold")
+    ).unionByName(daily.select("customerid", "country", F.col("load_date").alias("valid_from"), F.lit(1).alias("_sold")))
+    # At most one row per customer and load day.
+    in_time = Window.partitionBy("customerid").orderBy("_sold", "valid_from")
+    states = states.withColumns(
+        {"_first": F.row_number().over(in_time) == 1, "_before": F.lag("country").over(in_time)}
+    ).where(F.col("_first") | ~F.col("country").eqNullSafe(F.col("_before")))
+    return states.select(
+        "customerid",
+        F.row_number().over(in_time).cast("long").alias("version"),
+        "country",
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+    )
+
+
 def _best_stored_product(stored: DataFrame) -> DataFrame:
     """Per stockcode, the stored row that wins under newest-stamp-first ordering:
     a null stamp ranks newest, then the later stamp, then the higher productid."""

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.session import join_small
+from starload.session import join_small, run_folder, write_and_read
 from starload.sources import tables
 
 TOP_PRODUCTS = 10
+COMPANIONS = 5
 
 
 def revenue() -> F.Column:
@@ -82,6 +83,39 @@ def sales_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bought_together(spark: SparkSession, data_dir: str, n: int = COMPANIONS) -> DataFrame:
+    """For each product, the ``n`` products most often sold on the same invoice.
+
+    ``share`` is the part of the product's invoices that have the companion too;
+    ``lift`` divides it by the companion's part of all invoices.
+    """
+    codes = tables.stored_products(spark, data_dir).select(F.col("productid").alias("productkey"), "stockcode")
+    sold = join_small(tables.stored_facts(spark, data_dir).select("invoiceno", "productkey"), codes, "productkey")
+    # Read three times below.
+    items = write_and_read(sold.select("invoiceno", "stockcode").dropna().distinct(), run_folder(spark, "invoice-products"))
+    total = items.agg(F.count_distinct("invoiceno")).first()[0]
+    per_code = items.groupBy("stockcode").agg(F.count("*").alias("_n"))
+    # Each pair is counted from its smaller code, then seen from both sides.
+    other = items.select("invoiceno", F.col("stockcode").alias("companion"))
+    pairs = (
+        items.join(other, "invoiceno")
+        .where(F.col("stockcode") < F.col("companion"))
+        .groupBy("stockcode", "companion")
+        .agg(F.count("*").alias("invoices"))
+    )
+    sides = F.array(F.struct("stockcode", "companion"), F.struct(F.col("companion").alias("stockcode"), F.col("stockcode").alias("companion")))
+    both = pairs.select(F.inline(sides), "invoices")
+    order = Window.partitionBy("stockcode").orderBy(F.desc("invoices"), "companion")
+    best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    companions = per_code.select(F.col("stockcode").alias("companion"), F.col("_n").alias("_m"))
+    share = F.col("invoices") / F.col("_n")
+    return (
+        best.join(per_code, "stockcode")
+        .join(companions, "companion")
+        .select("stockcode", "rank", "companion", "invoices", share.alias("share"), (share / (F.col("_m") / F.lit(total))).alias("lift"))
+    )
+
+
 # Reference SQL (DuckDB): revenue per customer country and month.
 SALES_BY_COUNTRY_MONTH_SQL = """
 SELECT c.country, strftime(f.invoicedate, '%Y-%m') AS month, sum(f.quantity * f.unitprice) AS revenue,
@@ -117,3 +151,19 @@ SELECT c.datekey, c.year, c.monthname, c.quarter, coalesce(per.lines, 0) AS line
        coalesce(per.revenue, 0.0) AS revenue
 FROM wh_dim_date c LEFT JOIN per ON per.d = CAST(c.datekey AS DATE)
 """
+
+# Reference SQL (DuckDB): five most common companions of every product.
+BOUGHT_TOGETHER_SQL = """
+WITH items AS (
+  SELECT DISTINCT f.invoiceno, p.stockcode FROM wh_fact_sales f JOIN wh_dim_product p ON p.productid = f.productkey
+  WHERE f.invoiceno IS NOT NULL AND p.stockcode IS NOT NULL),
+per AS (SELECT stockcode, count(*) AS n FROM items GROUP BY 1),
+pairs AS (
+  SELECT a.stockcode, b.stockcode AS companion, count(*) AS invoices
+  FROM items a JOIN items b ON a.invoiceno = b.invoiceno AND a.stockcode <> b.stockcode GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY a.stockcode ORDER BY count(*) DESC, b.stockcode) <= 5)
+SELECT stockcode, CAST(row_number() OVER (PARTITION BY stockcode ORDER BY invoices DESC, companion) AS INTEGER) AS rank,
+       companion, invoices, invoices / a.n AS share,
+       invoices / a.n / (b.n / (SELECT count(DISTINCT invoiceno) FROM items)) AS lift
+FROM pairs JOIN per a USING (stockcode) JOIN per b ON b.stockcode = companion
+"""

@@ -90,6 +90,11 @@ FROM {stored} s FULL OUTER JOIN last_line l ON s.customerid = l.customerid
 """
 
 
+def customer_country_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension with history: one row per country a customer had in a row of days."""
+    return dims.customer_versions(tables.stored_customers(spark, data_dir), cleaned_lines(spark, data_dir))
+
+
 def merged_customers_by_sql(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
     """The Type 1 customer merge run as a stored Spark SQL statement; equal to ``merged_customers``."""
     run_date = run_date or latest_load_day(spark, data_dir)
@@ -640,3 +645,17 @@ allrows AS (
 SELECT (SELECT count(*) FROM wh_fact_sales) AS stored_rows, (SELECT count(*) FROM new) AS new_rows,
        (SELECT count(*) FROM allrows) - (SELECT count(*) FROM (SELECT DISTINCT * FROM allrows)) AS repeated
 """
+
+# Reference SQL (DuckDB): versions of each customer's country over the load days.
+CUSTOMER_COUNTRY_VERSIONS_SQL = f"""
+WITH {_CLEANED}, states AS (
+  SELECT customerid, country, CAST(processed_date AS DATE) AS valid_from, 0 AS sold FROM wh_dim_customer
+  UNION ALL
+  SELECT customerid, country, load_date, 1 FROM c
+  QUALIFY row_number() OVER (PARTITION BY customerid, load_date ORDER BY source_file DESC, id DESC) = 1
+), told AS (
+  SELECT *, row_number() OVER w = 1 OR country IS DISTINCT FROM lag(country) OVER w AS opens
+  FROM states WINDOW w AS (PARTITION BY customerid ORDER BY sold, valid_from))
+SELECT customerid, row_number() OVER w AS version, country, valid_from, lead(valid_from) OVER w AS valid_to
+FROM told WHERE opens WINDOW w AS (PARTITION BY customerid ORDER BY sold, valid_from)
+"""

@@ -78,19 +78,6 @@ DIM_PRODUCT = T.StructType(
     ]
 )
 
-# Calendar as the loads write it: text day key and the anchor time of day.
-DIM_DATE_NARROW = T.StructType(
-    [
-        T.StructField("datekey", T.StringType()),
-        T.StructField("invoicedate", T.TimestampNTZType()),
-        T.StructField("year", T.StringType()),
-        T.StructField("monthno", T.StringType()),
-        T.StructField("monthname", T.StringType()),
-        T.StructField("day", T.StringType()),
-        T.StructField("quarter", T.LongType()),
-    ]
-)
-
 # Calendar as the warehouse declares it: a timestamp key plus a text date.
 DIM_DATE_WIDE = T.StructType(
     [

@@ -12,10 +12,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A side joined by broadcast must have at most this many rows. Batch statistics,
+# A side joined by broadcast must stay within these rows and bytes. Batch statistics,
 # calendars and key-offset tables stay far below it; anything larger is joined
 # by a shuffle, where adaptive execution splits skewed keys.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,14 +66,13 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with a side expected to be small.
 
-    The small side is checkpointed (so it is computed once), counted, and
-    broadcast only if its count is within ``max_rows``; otherwise the join
-    shuffles both sides.
+    The small side is checkpointed (so it is computed once), measured, and
+    broadcast only if its rows are within ``max_rows`` and its values within
+    ``BROADCAST_MAX_BYTES``; otherwise the join shuffles both sides.
     """
     small = small.checkpoint(eager=True)
-    return big.join(checked_broadcast(small, small.count(), max_rows), on, how)
-
-
-def distinct_count(df: DataFrame, col: str) -> int:
-    """Number of distinct values of one column; a cheap columnar pass."""
-    return df.select(col).distinct().count()
+    texts = [F.coalesce(F.octet_length(f"`{name}`"), F.lit(0)) for name, kind in small.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(texts, F.lit(16 * len(small.columns)).cast("long"))
+    rows, size = small.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    fits = size <= BROADCAST_MAX_BYTES
+    return big.join(checked_broadcast(small, rows, max_rows) if fits else small, on, how)
