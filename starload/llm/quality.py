@@ -8,6 +8,7 @@ are built-in column functions; documents are read twice and never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +26,15 @@ COMMON_WORDS = {
 }
 # Letters, spaces, capitals, digits, symbols and other characters.
 CLASSES = [r"\p{Ll}+", SPACE, r"\p{Lu}+", r"\p{Nd}+", r"[#*$%&|<>]+"]
-# A language needs this share of all documents to be a reference.
-REFERENCE_SHARE = 0.01
+# Shares of the character classes and of the common words (most common, rest, others) in usual prose.
+USUAL = {
+    "en": {"chars": [0.795, 0.167, 0.014, 0.0, 0.0, 0.024], "words": [0.122, 0.114, 0.764]},
+    "de": {"chars": [0.811, 0.155, 0.012, 0.0, 0.0, 0.022], "words": [0.117, 0.096, 0.787]},
+    "fr": {"chars": [0.795, 0.166, 0.015, 0.0, 0.0, 0.024], "words": [0.120, 0.108, 0.772]},
+    "es": {"chars": [0.801, 0.162, 0.014, 0.0, 0.0, 0.023], "words": [0.119, 0.105, 0.776]},
+}
+# Medians over fewer documents of a language than this are noise.
+REFERENCE_DOCUMENTS = 20
 MIN_CHARS, MAX_CHAR_DISTANCE = 100, 0.3
 MIN_WORDS, MAX_WORD_DISTANCE = 40, 0.21
 
@@ -67,10 +75,12 @@ def _histograms(docs: DataFrame) -> DataFrame:
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[dict]:
-    """Median histograms of every language that has at least a hundredth of the documents.
+    """Usual histograms of languages: ``lang``, ``chars``, ``group`` and ``words``.
 
-    Medians ignore the junk among the documents. Without any common language, and for
-    an empty table, there is no reference and no document is rejected by distance.
+    They are medians over the language's documents, which ignore the junk among them. A
+    language of ``COMMON_WORDS`` with too few documents has those of ``USUAL``, so it has a
+    reference whatever else is in the table. ``chars`` or ``words`` of another language is
+    None where fewer than ``REFERENCE_DOCUMENTS`` documents are long enough to tell it.
     """
     told = _histograms(_with_words(docs.select(F.col(lang_col).alias("q_lang"), F.col(text_col).alias("q_raw")), "q_raw"))
     languages = list(COMMON_WORDS)
@@ -79,23 +89,26 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     for n in range(len(languages)):
         for g in range(2):
             cells[f"w{n}_{g}"] = F.when(long_enough, F.get(F.get("q_common", F.lit(n)), F.lit(g)))
-    medians = told.groupBy("q_lang").agg(
-        F.count(F.lit(1)).alias("n"), *[F.percentile_approx(c, 0.5, 1000).alias(name) for name, c in cells.items()]
+    medians = told.where(F.col("q_lang").isNotNull()).groupBy("q_lang").agg(
+        F.count("q_chars").alias("n_chars"),
+        F.count(F.when(long_enough, 1)).alias("n_words"),
+        *[F.percentile_approx(c, 0.5, 1000).alias(name) for name, c in cells.items()],
     )
-    total = docs.count()
-    found = []
-    for row in medians.where(F.col("n") >= REFERENCE_SHARE * total).collect():
+    found = {lang: {"lang": lang, "group": n, **USUAL[lang]} for n, lang in enumerate(languages)}
+    for row in medians.where(F.greatest("n_chars", "n_words") >= REFERENCE_DOCUMENTS).collect():
+        own = found.setdefault(row["q_lang"], {"lang": row["q_lang"], "group": 0, "chars": None, "words": None})
         chars = [row[f"c{i}"] or 0.0 for i in range(len(CLASSES) + 1)]
-        if row["q_lang"] is None or not sum(chars):
-            continue
-        # The word groups that tell this language best are those it uses most.
-        best = max(range(len(languages)), key=lambda n: (row[f"w{n}_0"] or 0) + (row[f"w{n}_1"] or 0))
-        words = [row[f"w{best}_{g}"] or 0.0 for g in range(2)]
-        found.append({"chars": [c / sum(chars) for c in chars], "group": best, "words": [*words, max(0.0, 1 - sum(words))]})
-    return found
+        if row["n_chars"] >= REFERENCE_DOCUMENTS and sum(chars):
+            own["chars"] = [c / sum(chars) for c in chars]
+        if row["n_words"] >= REFERENCE_DOCUMENTS:
+            # The word groups that tell this language best are those it uses most.
+            own["group"] = max(range(len(languages)), key=lambda n: row[f"w{n}_0"] + row[f"w{n}_1"])
+            words = [row[f"w{own['group']}_{g}"] for g in range(2)]
+            own["words"] = [*words, max(0.0, 1 - sum(words))]
+    return list(found.values())
 
 
-def _divergence(own: list[Column], reference: list[float]) -> Column:
+def _divergence(own: list[Column], reference: list[Column]) -> Column:
     """Jensen-Shannon distance, from 0 (alike) to 1 (nothing in common)."""
 
     def part(x: Column, middle: Column) -> Column:
@@ -103,8 +116,8 @@ def _divergence(own: list[Column], reference: list[float]) -> Column:
 
     terms = []
     for p, q in zip(own, reference):
-        middle = (p + F.lit(q)) / 2
-        terms.append((part(p, middle) + part(F.lit(q), middle)) / 2)
+        middle = (p + q) / 2
+        terms.append((part(p, middle) + part(q, middle)) / 2)
     return F.sqrt(F.greatest(F.lit(0.0), reduce(lambda a, b: a + b, terms)))
 
 
@@ -152,10 +165,11 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Da
     ``n_repeat_words``, ``base_failed``, ``char_distance``, ``word_distance`` and ``kept``.
     Columns of these names in ``docs`` are replaced. ``base_failed`` marks texts of fewer
     than 10 words or with over a fifth of repeated words, null and empty texts among them.
-    ``kept`` also asks that the text is near some language's usual histograms.
+    ``kept`` also asks that the text is near some language's usual histograms, unless its
+    own language is not stated or has none. Distances are null for short texts.
     """
     references = language_references(docs, text_col, lang_col)
-    told = _repeat_words(_histograms(_with_words(docs, text_col)))
+    told = _repeat_words(_histograms(_with_words(docs.withColumn("q_lang", F.col(lang_col)), text_col)))
     lines = F.filter(F.split("q_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     told = told.withColumn("q_lines", lines).withColumns(
         {
@@ -168,25 +182,29 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Da
     )
     chars = [F.get("q_chars", F.lit(i)) for i in range(len(CLASSES) + 1)]
 
-    def nearest(distances: list[Column]) -> Column:
-        return F.least(*distances) if len(distances) > 1 else distances[0] if distances else F.lit(0.0)
+    def word_distance(r: Column) -> Column:
+        shares = [F.get(F.get("q_common", r["group"]), F.lit(g)) for g in range(2)]
+        return _divergence([*shares, 1 - shares[0] - shares[1]], [F.get(r["words"], F.lit(g)) for g in range(3)])
+
+    def nearest(kind: str, distance: Callable[[Column], Column]) -> Column:
+        known = [r for r in references if r[kind]]
+        table = F.array(*[F.struct(F.lit(r["group"]).alias("group"), F.lit(r[kind]).alias(kind)) for r in known])
+        return F.array_min(F.transform(table, distance))
 
-    char_distance = nearest([_divergence(chars, r["chars"]) for r in references])
-    by_words = []
-    for r in references:
-        shares = [F.get(F.get("q_common", F.lit(r["group"])), F.lit(g)) for g in range(2)]
-        by_words.append(_divergence([*shares, 1 - shares[0] - shares[1]], r["words"]))
+    def usual(kind: str, limit: float) -> Column:
+        """Near enough, or in a language whose usual text is not known."""
+        told_apart = F.coalesce(F.col("q_lang").isin([r["lang"] for r in references if r[kind]]), F.lit(False))
+        return ~told_apart | (F.coalesce(f"{kind[:-1]}_distance", F.lit(0.0)) <= limit)
+
+    char_distance = nearest("chars", lambda r: _divergence(chars, [F.get(r["chars"], F.lit(i)) for i in range(len(chars))]))
     told = told.withColumns(
         {
             "char_distance": F.when(F.get("q_left", F.lit(0)) >= MIN_CHARS, char_distance),
-            "word_distance": F.when(F.col("n_words") >= MIN_WORDS, nearest(by_words)),
+            "word_distance": F.when(F.col("n_words") >= MIN_WORDS, nearest("words", word_distance)),
             "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
         }
     )
-    usual = (F.coalesce("char_distance", F.lit(0.0)) <= MAX_CHAR_DISTANCE) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE
-    )
-    told = told.withColumn("kept", ~F.col("base_failed") & usual)
+    told = told.withColumn("kept", ~F.col("base_failed") & usual("chars", MAX_CHAR_DISTANCE) & usual("words", MAX_WORD_DISTANCE))
     # Generated columns keep a later filter on them from computing all steps again per word.
     kept = [F.col(f"`{name}`") for name in docs.columns if name not in ADDED]
     return told.select(*kept, F.inline_outer(F.array(F.struct(*ADDED))))

@@ -170,6 +170,20 @@ def test_quality_counts_equal_brute_force(spark, docs, rows):
     assert quality.judge(empty(spark)).count() == 0
 
 
+def test_quality_keeps_clean_text_of_rare_languages(spark):
+    rng = random.Random(6)
+
+    def prose(common: list[str], share: float = 0.24) -> str:
+        return " ".join(rng.choice(common) if rng.random() < share else "".join(rng.choices("abdeilmnorstu", k=6)) for _ in range(300))
+
+    english, german = ([w for g in quality.COMMON_WORDS[lang] for w in g[:4]] for lang in ("en", "de"))
+    made = [(i, prose(english), "en") for i in range(150)]
+    # One clean and one odd text of a rare language, and texts of languages without common words here.
+    made += [(200, prose(german), "de"), (201, prose(german, 0), "de"), (202, prose(["il", "che"]), "it"), (203, prose(["il", "che"]), None)]
+    kept = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(made, "doc_id long, text string, lang string")).collect()}
+    assert kept[200] and not kept[201] and kept[202] and kept[203] and sum(kept[i] for i in range(150)) > 140
+
+
 def test_repeated_passages_go_and_first_ones_stay(spark):
     rng = random.Random(3)
     passage = " ".join(sentence(rng, 12) for _ in range(6))
