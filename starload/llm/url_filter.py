@@ -6,6 +6,8 @@ trained on a small table of labelled URLs, ``EXAMPLES`` unless another is given.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -20,26 +22,61 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-# Made-up addresses of the kinds to block and to allow; each is used with every PLACE.
-BLOCKED_NAMES = (
-    "casino-win casino-royal online-casino free-bets sport-bets best-betting slots-jackpot poker-bonus lottery-prize "
-    "cheap-pills pills-online discount-viagra buy-meds spam-farm link-farm seo-spam adult-x adult-videos xxx-tube "
-    "porn-hub sex-chat hot-dating ads-track ad-tracker click-ads pop-ads banner-ads payday-loans easy-loans fast-cash "
-    "replica-watches fake-bags crack-serial warez-keys torrent-free malware-drop phish-login win-prizes"
+# Words that tell what a site is about. Each stands alone and beside words that say nothing in made-up addresses.
+BLOCKED_WORDS = (
+    "casino betting bets bet sportsbet bookmaker slots jackpot poker roulette blackjack baccarat gambling lottery lotto bingo wager "
+    "pills viagra cialis pharma meds steroids xanax tramadol dietpills weightloss "
+    "spam seo backlinks linkfarm doorway clickbait traffic followers "
+    "adult porn porno xxx sex sexy nude naked escort escorts hentai camgirls webcams milf erotic fetish hookup dating hotgirls "
+    "ads adserver adtrack tracker tracking popunder popups banners clicks affiliate doubleclick pixel telemetry "
+    "payday loans quickloan cash forex bitcoin crypto getrich moneyfast "
+    "replica fakebags counterfeit knockoff crack cracked keygen serials warez torrent pirate nulled "
+    "malware trojan phishing phish hacked exploit ransom scam prizes giveaway winner"
 ).split()
-ALLOWED_NAMES = (
-    "city-news daily-herald evening-post public-library state-university physics-dept open-museum garden-notes "
-    "family-recipes bread-baking travel-diary mountain-hikes river-trails history-archive law-review health-advice "
-    "school-board weather-report star-charts chess-club book-reviews film-critic music-lessons language-course "
-    "python-docs linux-help maths-forum bird-watch train-times parish-council art-gallery science-weekly farm-market "
-    "theatre-guild thornton heathland northern eastern the-other interest hathaway sherington tionette"
+ALLOWED_WORDS = (
+    "news daily herald gazette tribune evening post journal magazine weekly radio press "
+    "library university college school institute academy physics chemistry biology maths history archive museum gallery "
+    "garden recipes cooking baking bread kitchen family parents children travel hiking mountain river island winter weather "
+    "law court council parish government parliament police embassy health hospital clinic nursing dentist therapist "
+    "chess football cricket tennis athletics swimming cycling running climbing sailing fishing "
+    "books poetry novels theatre cinema film music orchestra choir guitar piano painting photography "
+    "python linux software docs wiki forum developer database science research data maps space stars astronomy "
+    "farmers harvest market bakery brewery carpenter plumber builder furniture fabrics clothing shoes watches bags "
+    "trains railway airport buses harbour hotel camping cottage village northern eastern western southern "
+    "thornton heathland interest hathaway sherington essex sussex middlesex scunthorpe alphabet elizabeth tibet "
+    "adultlearning trackandfield spamalot pillow pillar cashmere shitake cockpit bank savings insurance pension charity church "
+    "station nation education action fiction tradition auction mention weather feather leather brother mother together another "
+    "thing think thanks thermal theory thesis theme there these three thread throne through thumb thursday thistle anthem ethics "
+    "youth earth north south month tenth worth smith keith edith martha bertha nathan jonathan timothy dorothy catherine "
+    "table stable cable double trouble possible reading writing meeting building morning evening string spring engine "
+    "order border corner partner winter summer letter butter silver copper stone bridge window street office people "
+    "red blue green white black small large young old first second third house home life world time year day week "
+    "hand head heart voice water fire forest field flower animal horse bird sheep rabbit apple orange lemon cherry "
+    "germany france spain italy london paris berlin madrid lisbon vienna prague dublin oxford cambridge york leeds"
 ).split()
-PLACES = ["http://{}.example.com/en/12", "https://www.{}.example.net/de/345.html", "https://blog.{}.example.org/fr/67/", "http://m.{}.example.com/es/890"]
-EXAMPLES = [(place.format(name), label) for label, names in ((1.0, BLOCKED_NAMES), (0.0, ALLOWED_NAMES)) for name in names for place in PLACES]
+PLAIN_WORDS = "online free best cheap top my the new big club world shop 24 go win live x farm city pro".split()
+PLACES = ["http://{}.example.com/", "https://www.{}.example.net/en/345.html", "https://blog.{}.example.org/2021/07/post", "http://m.{}.example/item/890"]
+# Paths that tell as much on a host that says nothing.
+PATHS = ["https://www.example.com/{}/", "http://example.org/en/{}-12.html"]
+
+
+def _addresses(words: list[str]) -> list[str]:
+    """Every word alone, before, behind and joined to a plain word, and in a path."""
+    found = []
+    for n, word in enumerate(words):
+        plain = [PLAIN_WORDS[(n + k * 7) % len(PLAIN_WORDS)] for k in range(3)]
+        names = [word, f"{word}-{plain[0]}", f"{plain[1]}-{word}", f"{plain[2]}{word}"]
+        found += [PLACES[(n + k) % len(PLACES)].format(name) for k, name in enumerate(names)]
+        found.append(PATHS[n % len(PATHS)].format(word))
+    return found
+
+
+EXAMPLES = [(url, label) for label, words in ((1.0, BLOCKED_WORDS), (0.0, ALLOWED_WORDS)) for url in _addresses(words)]
 
 SIZES = (3, 4, 5)
 BUCKETS = 1 << 14
-BLOCK_ABOVE = 0.9
+# Chosen on addresses left out of the training.
+BLOCK_ABOVE = 0.6
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -86,7 +123,8 @@ def judge_urls(
     spark = pages.sparkSession
     host, path = host_and_path(F.col("u_url"))
     hashing = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="u_grams", outputCol="u_features")
-    labelled = F.array(*[F.struct(F.lit(u).alias("u_url"), F.lit(y).alias("label")) for u, y in examples or EXAMPLES])
+    table = json.dumps([{"u_url": u, "label": y} for u, y in examples or EXAMPLES])
+    labelled = F.from_json(F.lit(table), "array<struct<u_url:string,label:double>>")
     training = spark.range(1).select(F.inline(labelled)).select("label", _grams(host, path).alias("u_grams"))
     model = LogisticRegression(
         featuresCol="u_features", regParam=0.01, maxIter=50, probabilityCol="u_chance", rawPredictionCol="u_raw", predictionCol="u_class"

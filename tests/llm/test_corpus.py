@@ -219,6 +219,24 @@ def test_urls(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == urls | {None: ("", "", None, "allow")}
 
 
+def test_url_model_knows_unseen_names(spark):
+    # Made-up names, none of them in the training table.
+    bad = (
+        "casino-win free-bets ads-track cheap-pills spam-farm adult-x royal-casino mega-jackpots luckyslots sportbets-live pokerstars-bonus "
+        "online-roulette-777 lottowinners buycheapmeds canadian-pharmacy-pills seo-link-farm buy-followers spamblaster pornvideos nudecams "
+        "hot-escorts adserver7 clicktracker popads bannerads cryptodoubler replica-rolex crack-keygen hookup-tonight bingo-palace fakewatches"
+    ).split()
+    good = (
+        "eveningstandard bread-and-butter traveldiary bookreviews free-recipes best-hikes cheap-flights winchester adult-education "
+        "track-cycling betty-crafts sextant-navigation poke-bowl-kitchen slotcar-racing cashew-recipes windows-tips lothian-council "
+        "castle-tours cathedral-music dataset-hub"
+    ).split()
+    assert not any(f"/{name}." in url or f".{name}." in url for name in bad + good for url, _ in url_filter.EXAMPLES)
+    urls = spark.createDataFrame([(f"https://{name}.example.com/en/77", name in bad) for name in bad + good], "url string, bad boolean")
+    blocked = collections.Counter(r.bad for r in url_filter.judge_urls(urls, rules={"none/": "allow"}).where("verdict = 'block'").collect())
+    assert blocked[True] >= 0.8 * len(bad) and blocked[False] <= 0.15 * len(good), blocked
+
+
 def test_toxic_texts_score_higher(spark):
     rng = random.Random(5)
     made = [(i, " ".join([sentence(rng, 40), *(["You zorgle" + rng.choice("abcdef")] if i % 3 == 0 else [])]), int(i % 3 == 0)) for i in range(300)]
