@@ -1,9 +1,9 @@
 """Removes multi-line chunks of text that other documents hold already.
 
-Lines are cut into chunks where a rolling hash over line hashes has a local minimum.
-The cuts depend on the lines around them alone, so a repeated passage is cut alike
-wherever it stands. A chunk seen before in the corpus is removed once its bytes equal
-those of the first one. All steps are built-in column functions.
+A hash rolls over every two neighbouring lines, so a repeated block is found from its
+first line to its last wherever it stands, however short. Two lines seen before in the
+corpus are removed once their bytes equal those of the first ones. All steps are
+built-in column functions.
 """
 
 from __future__ import annotations
@@ -15,50 +15,39 @@ from starload.llm.corpus import documents
 from starload.session import run_folder, write_and_read
 
 
-def _chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Add ``c_key`` (the row's id and text) and ``c_chunks``, texts that join to the whole by line ends."""
-    told = docs.withColumns(
-        {"c_key": F.xxhash64(F.col(id_col), F.col(text_col)), "c_lines": F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")}
+def _with_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Add ``c_key`` (the row's id and text) and ``c_lines``, each with the blank lines behind it."""
+    return docs.withColumns(
+        {
+            "c_key": F.xxhash64(F.col(id_col), F.col(text_col)),
+            "c_lines": F.split(F.coalesce(F.col(text_col), F.lit("")), r"\n(?=[^\n]*\S)"),
+        }
     )
-    told = told.withColumn("c_hashes", F.transform("c_lines", lambda line: F.xxhash64(line)))
-    told = told.withColumn("c_rolling", F.transform("c_hashes", lambda h, i: F.xxhash64(F.get("c_hashes", i - 1), h)))
-    # Cuts are at least two lines apart and away from both ends.
-    cuts = F.filter(
-        F.sequence(F.lit(0), F.size("c_lines") - 1),
-        lambda i: (i == 0)
-        | (
-            (i >= 2)
-            & (i <= F.size("c_lines") - 2)
-            & (F.get("c_rolling", i) < F.get("c_rolling", i - 1))
-            & (F.get("c_rolling", i) < F.get("c_rolling", i + 1))
-        ),
-    )
-    told = told.withColumn("c_cuts", cuts)
-    chunks = F.transform(
-        "c_cuts",
-        lambda start, i: F.array_join(
-            F.slice("c_lines", start + 1, F.coalesce(F.get("c_cuts", i + 1), F.size("c_lines")) - start), "\n"
-        ),
-    )
-    return told.withColumn("c_chunks", chunks).drop("c_lines", "c_hashes", "c_rolling", "c_cuts")
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with later copies of multi-line chunks taken out of their texts.
 
-    The chunk of the smallest id, and there the earliest, stays. ``n_removed_chunks``
-    counts what went; a text may become empty. Chunks of one line and chunks of blank
-    lines are never removed. Null texts stay null. Rows equal in id and text count
+    The chunk of the smallest id, and there the earliest, stays, so every line stays where
+    it stands first. ``n_removed_chunks`` counts the unbroken stretches of lines that went;
+    a text may become empty. Single lines are never removed for themselves, blank lines
+    only with the line before them. Null texts stay null. Rows equal in id and text count
     as one document, so they keep the same chunks. Names starting with ``c_`` are
     used inside.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "line-chunks")
+    # White space behind the second line may differ where a block ends.
+    pairs = F.transform(
+        F.slice("c_lines", F.lit(1), F.size("c_lines") - 1),
+        lambda line, i: F.concat(line, F.lit("\n"), F.rtrim(F.get("c_lines", i + 1), F.lit(" \t\r\n"))),
+    )
     placed = (
-        _chunked(docs.select(F.col(id_col).alias("c_id"), F.col(text_col).alias("c_text")), "c_id", "c_text")
-        # An outer explode: a filter on its input would compute the chunks once more per line.
-        .select("c_id", "c_key", F.posexplode_outer("c_chunks").alias("c_place", "c_chunk"))
-        .where(F.col("c_chunk").rlike(r"\S") & F.col("c_chunk").contains("\n"))
+        _with_lines(docs.select(F.col(id_col).alias("c_id"), F.col(text_col).alias("c_text")), "c_id", "c_text")
+        # An outer explode: a filter on its input would compute the pairs once more per line.
+        .select("c_id", "c_key", F.posexplode_outer(pairs).alias("c_place", "c_chunk"))
+        # Only a text's first line can be blank.
+        .where((F.col("c_place") > 0) | F.col("c_chunk").rlike(r"^[^\n]*[^\s]"))
         .withColumn("c_hash", F.xxhash64("c_chunk"))
     )
     place = F.struct("c_id", "c_key", "c_place")
@@ -81,14 +70,16 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .groupBy("c_key")
         .agg(F.collect_set("c_place").alias("c_gone"))
     )
-    joined = _chunked(docs, id_col, text_col).join(gone, "c_key", "left")
-    stay = F.array_except(F.sequence(F.lit(0), F.size("c_chunks") - 1), F.col("c_gone"))
+    joined = _with_lines(docs, id_col, text_col).join(gone, "c_key", "left")
+    joined = joined.withColumn("c_gone", F.array_distinct(F.flatten(F.transform("c_gone", lambda i: F.array(i, i + 1)))))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("c_lines") - 1), F.col("c_gone"))
     text = F.when(F.col("c_gone").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(stay, lambda i: F.get("c_chunks", i)), "\n")
+        F.array_join(F.transform(stay, lambda i: F.get("c_lines", i)), "\n")
     )
+    starts = F.size(F.array_except("c_gone", F.transform("c_gone", lambda i: i + 1)))
     return joined.select(
         *[text.alias(text_col) if name == text_col else F.col(f"`{name}`") for name in docs.columns],
-        F.when(F.col("c_gone").isNull(), 0).otherwise(F.size("c_gone")).alias("n_removed_chunks"),
+        F.when(F.col("c_gone").isNull(), 0).otherwise(starts).alias("n_removed_chunks"),
     )
 
 

@@ -206,6 +206,20 @@ def test_repeated_line_chunks_go_wherever_they_stand(spark):
     assert own[2] in left and own[3] in left and len(left) < 15
 
 
+def test_short_repeated_blocks_go_whole(spark):
+    rng = random.Random(8)
+    made, want = [], {}
+    for n in range(40):
+        block, own = [sentence(rng, 6) for _ in range(2 + n % 4)], [sentence(rng, 7) for _ in range(6)]
+        made += [(n, "\n".join([*own[:2], *block, "", own[2]])), (100 + n, "\n".join([own[3], "", *block, *own[4:]]))]
+        want |= {n: (made[-2][1], 0), 100 + n: ("\n".join([own[3], "", *own[4:]]), 1)}
+    # One line alone is no block, with blank lines around it or without.
+    made += [(200, f"{own[0]}\n\nlast"), (201, f"\n{own[0]}\n\nend")]
+    want |= {i: (text, 0) for i, text in made[-2:]}
+    got = line_chunks.remove_repeated_chunks(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed_chunks) for r in got} == want
+
+
 def test_urls(spark):
     urls = {
         "HTTP://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
