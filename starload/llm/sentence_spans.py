@@ -6,7 +6,7 @@ corpus. Sentences covered by a run that occurs earlier are removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.corpus import documents
@@ -38,8 +38,8 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """The rows of ``docs`` without sentences covered by a run that occurs earlier.
 
-    A run is ``run`` consecutive sentences with at least ``min_words`` words in all; it
-    stays in the document with the smallest id, and there at its first place.
+    A run is ``run`` or more consecutive sentences, as many as it takes to hold
+    ``min_words`` words; it stays in the document with the smallest id, and there at its first place.
     ``n_removed_sentences`` counts what went; a text may become empty. Null texts stay
     null. Rows equal in id and text count as one document, so they keep the same
     sentences. Names starting with ``s_`` are used inside.
@@ -57,19 +57,41 @@ def remove_repeated_spans(
             ),
         ),
     )
-    runs = F.transform(
-        "s_marks",
-        lambda s, i: F.struct(
-            i.alias("place"),
-            F.xxhash64(*[F.get("s_marks", i + k)["h"] for k in range(run)]).alias("hash"),
-            sum((F.get("s_marks", i + k)["n"] for k in range(1, run)), s["n"]).alias("words"),
-        ),
+
+    def enough(count: Column, words: Column) -> Column:
+        return (count >= run) & (words >= min_words)
+
+    def longer(found: Column, s: Column) -> Column:
+        """Add a sentence; runs that would do without their first or last sentence are not needed."""
+        count, words, hashed = found["count"] + 1, found["words"] + s["n"], F.xxhash64(found["hash"], s["h"])
+        first = F.when(found["count"] == 0, s["n"]).otherwise(found["first"])
+        needed = enough(count, words) & ~(enough(found["count"], found["words"]) & enough(found["count"], words - first))
+        ended = F.when(needed, F.array_append(found["runs"], F.struct(hashed.alias("hash"), count.alias("count")))).otherwise(found["runs"])
+        return F.struct(count.alias("count"), words.alias("words"), first.alias("first"), hashed.alias("hash"), ended.alias("runs"))
+
+    start = F.struct(
+        F.lit(0).alias("count"),
+        F.lit(0).alias("words"),
+        F.lit(0).alias("first"),
+        F.lit(0).cast("long").alias("hash"),
+        F.array().cast("array<struct<hash:bigint,count:int>>").alias("runs"),
+    )
+    # Every sentence has a word at least, so no needed run is longer than this.
+    most = max(run, min_words) + 1
+    runs = F.flatten(
+        F.transform(
+            "s_marks",
+            lambda s, i: F.transform(
+                F.aggregate(F.slice("s_marks", i + 1, F.lit(most)), start, longer, lambda found: found["runs"]),
+                lambda r: F.struct(i.alias("place"), r["hash"].alias("hash"), r["count"].alias("count")),
+            ),
+        )
     )
     # An outer explode: a filter on its input would compute the runs once more per sentence.
     placed = (
         told.select("s_id", "s_key", F.explode_outer(runs).alias("r"))
-        .where(F.col("r.words") >= min_words)
-        .select("s_id", "s_key", F.col("r.place").alias("s_place"), F.col("r.hash").alias("s_hash"))
+        .where(F.col("r").isNotNull())
+        .select("s_id", "s_key", F.col("r.place").alias("s_place"), F.col("r.count").alias("s_count"), F.col("r.hash").alias("s_hash"))
     )
     placed = write_and_read(placed, f"{folder}/runs")
     place = F.struct("s_id", "s_key", "s_place")
@@ -83,10 +105,10 @@ def remove_repeated_spans(
         placed.join(repeated, "s_hash")
         .where(~place.eqNullSafe(F.col("s_first")))
         .groupBy("s_key")
-        .agg(F.collect_set("s_place").alias("s_starts"))
+        .agg(F.collect_set(F.struct("s_place", "s_count")).alias("s_starts"))
     )
     joined = _split(docs, id_col, text_col).join(gone, "s_key", "left")
-    covered = F.array_distinct(F.flatten(F.transform("s_starts", lambda i: F.sequence(i, i + (run - 1)))))
+    covered = F.array_distinct(F.flatten(F.transform("s_starts", lambda r: F.sequence(r["s_place"], r["s_place"] + r["s_count"] - 1))))
     joined = joined.withColumn("s_gone", covered)
     stay = F.array_except(F.sequence(F.lit(0), F.size("s_parts") - 1), F.col("s_gone"))
     text = F.when(F.col("s_gone").isNull(), F.col(text_col)).otherwise(

@@ -195,6 +195,15 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     )
 
 
+def test_repeated_passages_of_short_sentences_go(spark):
+    rng = random.Random(9)
+    passage = " ".join(sentence(rng, words) for words in (3, 2, 4, 3, 2, 12, 1, 2, 9, 4, 2))
+    own = [sentence(rng, 9) for _ in range(4)]
+    made = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage} {own[3]}")]
+    got = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert got == {1: made[0][1], 2: f"{own[2]} {own[3]}"}
+
+
 def test_repeated_line_chunks_go_wherever_they_stand(spark):
     rng = random.Random(4)
     block = [sentence(rng, 6) for _ in range(30)]
