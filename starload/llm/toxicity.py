@@ -63,10 +63,13 @@ def strength(automaton: ahocorasick.Automaton, text: str | None) -> float:
     """Weighted matches of a text over the logarithm of its length in words."""
     folded = fold(text)
     matches = [(end - size + 1, end, weight) for end, (size, weight) in automaton.iter(folded)]
-    hidden = [(start, end) for start, end, weight in matches if not weight]
     best: dict[int, float] = {}
-    for start, end, weight in matches:
-        if weight and not any(a <= start and end <= b for a, b in hidden):
+    hidden_to = -1
+    # By start, exceptions first: a term is hidden if an exception from no later on reaches its end.
+    for start, end, weight in sorted(matches, key=lambda m: (m[0], m[2] > 0)):
+        if not weight:
+            hidden_to = max(hidden_to, end)
+        elif end > hidden_to:
             best[start] = max(best.get(start, 0.0), weight)
     return sum(best.values()) / np.log(np.e + folded.count(" ") / 100)
 
@@ -83,23 +86,31 @@ def _beginnings(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int32()), pa.array(terms, pa.string())], ["label", "term"])
 
 
-def fit_lexicon(labelled: DataFrame, terms: list[str] | None = None, limit: int = FIT_DOCUMENTS) -> Lexicon:
-    """Fit on rows ``(doc_id, text, label)``, ``limit`` documents of each label at most.
+def fit_lexicon(
+    docs: DataFrame, labels: DataFrame, terms: list[str] | None = None, limit: int = FIT_DOCUMENTS
+) -> Lexicon:
+    """Fit on documents ``(doc_id, text)`` with ``labels`` ``(doc_id, label)``, at most ``limit`` labels of each kind.
 
-    The documents are chosen by a hash of their id, so every run takes the same. Without
-    labelled documents of both kinds the given terms keep a weight of 3.
+    The labels are chosen by a hash of their id before any text is read, so every run takes
+    the same and only the texts of chosen documents leave the scan. Without labelled
+    documents of both kinds the given terms keep a weight of 3.
     """
     given = {t: 3.0 for t in (TERMS if terms is None else terms)}
-    chosen = labelled.where(F.col("label").isin(0, 1)).select("label", "text", F.xxhash64("doc_id").alias("order"))
-    toxic, clean = (chosen.where(F.col("label") == y).orderBy("order").limit(limit).drop("order") for y in (1, 0))
+    toxic, clean = (
+        labels.where(F.col("label") == y).select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+        for y in (1, 0)
+    )
+    # At most twice ``limit`` ids, so they are sent to every task that reads documents.
+    chosen = F.broadcast(toxic.unionByName(clean))
     # Copies of one document would make its words look like signs of its label.
-    sample = toxic.unionByName(clean).toPandas().drop_duplicates("text")
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("label", "text").toPandas().drop_duplicates("text")
+    sample = sample.sort_values(["label", "text"], ignore_index=True)
     sizes = sample["label"].value_counts().to_dict()
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic or not n_clean:
         return Lexicon(given)
     sample["label"] = sample["label"].astype("int32")
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
     counted = (
         spark.createDataFrame(sample[["label", "text"]], "label int, text string")
         .repartition(spark.sparkContext.defaultParallelism)
@@ -142,14 +153,13 @@ def score(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFram
     def scored(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for part in parts:
-            x = np.log1p([strength(automaton, t.as_py()) for t in part.column("t_text")])
+            x = np.log1p([strength(automaton, t.as_py()) for t in part.column(0)])
             values = pa.array(1 / (1 + np.exp(-np.clip(slope * x + offset, -30, 30))), pa.float64())
-            kept = [i for i, name in enumerate(part.schema.names) if name != "t_text"]
-            yield pa.RecordBatch.from_arrays([part.column(i) for i in kept] + [values], [part.schema.names[i] for i in kept] + ["score"])
+            yield pa.RecordBatch.from_arrays([*part.columns[1:], values], [*part.schema.names[1:], "score"])
 
     rest = docs.drop("score", text_col)
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in [*rest.dtypes, ("score", "double")])
-    return docs.select(*[F.col(f"`{c}`") for c in rest.columns], F.col(text_col).alias("t_text")).mapInArrow(scored, kinds)
+    return docs.select(F.col(text_col), *[F.col(f"`{c}`") for c in rest.columns]).mapInArrow(scored, kinds)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +170,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    lexicon = fit_lexicon(docs.join(labels.where(~held_out), "doc_id"))
+    lexicon = fit_lexicon(docs, labels.where(~held_out))
     return score(docs.withColumn("held_out", held_out), lexicon).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -263,12 +264,42 @@ def test_url_model_knows_unseen_names(spark):
 def test_toxic_texts_score_higher(spark):
     rng = random.Random(5)
     made = [(i, " ".join([sentence(rng, 40), *(["You zorgle" + rng.choice("abcdef")] if i % 3 == 0 else [])]), int(i % 3 == 0)) for i in range(300)]
-    lexicon = toxicity.fit_lexicon(spark.createDataFrame(made[:200], "doc_id long, text string, label int"))
+    table = spark.createDataFrame(made[:200], "doc_id long, text string, label int")
+    lexicon = toxicity.fit_lexicon(table.drop("label"), table.drop("text"))
     test = [*made[200:], (900, None, 0), (901, "", 0), (902, "what an 1di0t, ididot and idіot", 1), (903, "a clown fish and a clown fish", 0)]
     got = toxicity.score(spark.createDataFrame(test, "doc_id long, text string, label int"), lexicon).collect()
     assert all((r.score >= 0.5) == bool(r.label) for r in got), [r for r in got if (r.score >= 0.5) != bool(r.label)]
 
 
+def test_exceptions_hide_only_what_they_cover():
+    lexicon = toxicity.Lexicon({"trash": 2.0, "clown": 1.0, "can": 0.5})
+    automaton = lexicon.automaton()
+    rng = random.Random(8)
+    for _ in range(200):
+        text = " ".join(rng.choices(["trash", "can", "canned", "clown", "fish", "bin", "clownfish"], k=12))
+        padded = toxicity.fold(text)
+        starts: dict[int, float] = {}
+        for term, weight in lexicon.weights.items():
+            for m in re.finditer(f"(?= {term})", padded):
+                whole = set(range(m.start(), m.start() + len(term) + 1))
+                if not any(whole <= set(range(e.start(), e.start() + len(p) + 1)) for p in lexicon.exceptions for e in re.finditer(f"(?= {p})", padded)):
+                    starts[m.start()] = max(starts.get(m.start(), 0), weight)
+        assert toxicity.strength(automaton, text) == pytest.approx(sum(starts.values()) / np.log(np.e + padded.count(" ") / 100))
+    started = time.monotonic()
+    toxicity.strength(automaton, "trash can clown fish " * 50000)
+    assert time.monotonic() - started < 10
+
+
+def test_toxicity_of_odd_tables(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string, t_text string")
+    lexicon = toxicity.fit_lexicon(empty, spark.createDataFrame([(1, 1)], "doc_id long, label int"))
+    assert lexicon.weights == {term: 3.0 for term in toxicity.TERMS}
+    assert toxicity.score(empty, lexicon).columns == ["doc_id", "t_text", "score"]
+    assert toxicity.score(empty, lexicon).collect() == []
+    clash = spark.createDataFrame([(1, "you idiot", "kept")], "doc_id long, text string, t_text string")
+    assert [(r.doc_id, r.t_text) for r in toxicity.score(clash, lexicon).collect()] == [(1, "kept")]
+
+
 def test_neighbours_and_signatures(spark, rows, monkeypatch):
     monkeypatch.setattr(spot_signatures, "BUCKET_DOCUMENTS", 7)
 
