@@ -27,14 +27,14 @@ def test_loading_days_again_or_late_changes_nothing(spark, small_dir, rules):
     raw = raw_lines(spark, small_dir)
     days = sorted(r[0] for r in raw.select("load_date").distinct().collect())[:5]
     of = lambda *chosen: raw.where(F.col("load_date").isin([days[i] for i in chosen]))
-    store = loads._seeded_store(spark, small_dir)
+    store = loads.seeded_store(spark, small_dir)
     loads.load_days(store, of(0, 1, 2, 3, 4), rules)
     want = warehouse_rows(store)
     loads.load_days(store, of(2), rules)
     assert warehouse_rows(store) == want
     loads.load_days(store, of(4), rules)
     assert warehouse_rows(store) == want
-    late = loads._seeded_store(spark, small_dir)
+    late = loads.seeded_store(spark, small_dir)
     loads.load_days(late, of(0, 3), rules)
     loads.load_days(late, of(4), rules)
     loads.load_days(late, of(1, 2), rules)
