@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.corpus import documents
-from starload.session import run_folder, write_and_read
+from starload.session import join_small, run_folder, write_and_read
 
-# A sentence with its end marks and the white space behind it. Sentences of over 150
-# characters are cut at their next comma, so that one long sentence is a run as well.
-SENTENCE = r"(?:[^.!?\n]{150}[^.!?\n,]*+,|[^.!?\n]*+[.!?\n]*+)\s*+"
+# A sentence with its end marks and the white space behind it. Where no mark comes for 150
+# characters, the text is cut at commas and behind words of certain last letters instead, so
+# that the same passage is cut alike whatever stands around it.
+MARKS = r".!?\n。！？｡।؟۔…"
+SENTENCE = rf"(?:(?=[^{MARKS}]{{150}})[^{MARKS}]*?(?:[,，、،]|[glyаи](?=\s))|[^{MARKS}]*+[{MARKS}]*+)\s*+"
 RUN_SENTENCES = 2
 RUN_WORDS = 12
 
@@ -40,22 +42,22 @@ def remove_repeated_spans(
 
     A run is ``run`` or more consecutive sentences, as many as it takes to hold
     ``min_words`` words; it stays in the document with the smallest id, and there at its first place.
-    ``n_removed_sentences`` counts what went; a text may become empty. Null texts stay
+    ``n_removed_sentences`` counts what went (a column of that name is replaced); a text may become empty. Null texts stay
     null. Rows equal in id and text count as one document, so they keep the same
     sentences. Names starting with ``s_`` are used inside.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "sentence-spans")
     told = _split(docs.select(F.col(id_col).alias("s_id"), F.col(text_col).alias("s_text")), "s_id", "s_text")
+
+    def words(s: Column) -> Column:
+        """Words by their spaces; in scripts without spaces about four characters count as one."""
+        return F.length(s) - F.length(F.translate(s, " ", "")) + 1 + F.floor((F.octet_length(s) - F.length(s)) / 8).cast("int")
+
+    # The white space behind a sentence says nothing about it.
+    trimmed = F.transform("s_parts", lambda s: F.rtrim(s, F.lit(" \t\r\n\f\x0b")))
     told = told.withColumn(
-        "s_marks",
-        F.transform(
-            "s_parts",
-            lambda s: F.struct(
-                F.xxhash64(F.regexp_replace(s, r"\s+$", "")).alias("h"),
-                (F.length(s) - F.length(F.translate(s, " ", "")) + 1).alias("n"),
-            ),
-        ),
+        "s_marks", F.transform(trimmed, lambda s: F.struct(F.xxhash64(s).alias("h"), words(s).alias("n")))
     )
 
     def enough(count: Column, words: Column) -> Column:
@@ -95,14 +97,16 @@ def remove_repeated_spans(
     )
     placed = write_and_read(placed, f"{folder}/runs")
     place = F.struct("s_id", "s_key", "s_place")
-    repeated = (
+    # Written first, so that a very common run is sent to the tasks or split over them.
+    repeated = write_and_read(
         placed.groupBy("s_hash")
         .agg(F.min(place).alias("s_first"), F.max(place).alias("s_last"))
         .where(~F.col("s_first").eqNullSafe(F.col("s_last")))
-        .select("s_hash", "s_first")
+        .select("s_hash", "s_first"),
+        f"{folder}/repeated",
     )
     gone = (
-        placed.join(repeated, "s_hash")
+        join_small(placed, repeated, "s_hash")
         .where(~place.eqNullSafe(F.col("s_first")))
         .groupBy("s_key")
         .agg(F.collect_set(F.struct("s_place", "s_count")).alias("s_starts"))
@@ -115,7 +119,7 @@ def remove_repeated_spans(
         F.array_join(F.transform(stay, lambda i: F.get("s_parts", i)), "")
     )
     return joined.select(
-        *[text.alias(text_col) if name == text_col else F.col(f"`{name}`") for name in docs.columns],
+        *[text.alias(text_col) if name == text_col else F.col(f"`{name}`") for name in docs.columns if name != "n_removed_sentences"],
         F.when(F.col("s_gone").isNull(), 0).otherwise(F.size("s_gone")).alias("n_removed_sentences"),
     )
 

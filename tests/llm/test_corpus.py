@@ -230,6 +230,68 @@ def test_short_repeated_blocks_go_whole(spark):
     assert {r.doc_id: (r.text, r.n_removed_chunks) for r in got} == want
 
 
+def test_lines_that_code_shares_stay(spark):
+    # Made-up functions; only their closing lines are the same.
+    python = ["def area(a):\n    b = a * a\n    if b:\n        return b\n    return None\n", "def load(x):\n    print(x)\n    if x:\n        return b\n    return None\n"]
+    c = ["int f() {\n  for (;;) {\n    a();\n    }\n  }\n}\n", "int g() {\n  while (1) {\n    b();\n    }\n  }\n}\n"]
+    made = [(i, text, 7) for i, text in enumerate(python + c)]
+    got = line_chunks.remove_repeated_chunks(spark.createDataFrame(made, "doc_id long, text string, n_removed_chunks int"))
+    assert got.columns == ["doc_id", "text", "n_removed_chunks"]
+    assert sorted(map(tuple, got.collect())) == [(i, text, 0) for i, text, _ in made]
+
+
+def test_line_blocks_equal_a_plain_search(spark):
+    rng = random.Random(12)
+    pool = [" ".join(rng.choices(WORDS, k=k % 7 + 1)) for k in range(30)]
+    made = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 25)))) for i in range(60)]
+    seen, want = set(), {}
+    for i, text in made:
+        lines, gone = text.split("\n"), set()
+        repeated = []
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            if pair in seen:
+                repeated.append(k)
+            seen.add(pair)
+        while repeated:
+            end = next(n for n, k in enumerate([*repeated, -9]) if k != repeated[0] + n)
+            block = range(repeated[0], repeated[end - 1] + 2)
+            if sum(len(lines[k].split()) for k in block) >= 12:
+                gone |= set(block)
+            repeated = repeated[end:]
+        want[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    got = line_chunks.remove_repeated_chunks(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == want and any(want[i] != text for i, text in made)
+
+
+def test_passages_go_whatever_stands_around_them(spark):
+    rng = random.Random(10)
+    short = [sentence(rng, words) for words in (3, 2, 4, 3, 2, 4)]
+    chinese = "".join("".join(rng.choices("河石花园窗市信桥夏冬铜银", k=14)) + "。" for _ in range(6))
+    own = [sentence(rng, 9) for _ in range(8)]
+    made = [
+        (1, f"{own[0]} {' '.join(short)} {own[1]}"), (2, f"{own[2]} {' '.join(short)}"), (3, f"{own[3]}\n" + "\n".join(short)),
+        (4, f"{own[4]} {chinese}{own[5]}"), (5, f"{own[6]} {chinese}{own[7]}"),
+    ]
+    table = spark.createDataFrame([(*row, 3) for row in made], "doc_id long, text string, n_removed_sentences int")
+    got = sentence_spans.remove_repeated_spans(table)
+    assert got.columns == ["doc_id", "text", "n_removed_sentences"]
+    assert {r.doc_id: r.text.strip() for r in got.collect()} == {
+        1: made[0][1], 2: own[2], 3: own[3], 4: made[3][1], 5: f"{own[6]} {own[7]}"
+    }
+    # Without any marks the inside of the passage goes; its edges are cut by what is around.
+    plain = lambda words: " ".join(sentence(rng, 9).lower().rstrip(".") for _ in range(words // 9))
+    passage, around = plain(180), [plain(90) for _ in range(4)]
+    made = [(1, f"{around[0]} {passage} {around[1]}"), (2, f"{around[2]} {passage} {around[3]}")]
+    left = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert left[1] == made[0][1] and len(left[2].split()) < 180 + 45
+    assert left[2].startswith(around[2]) and left[2].endswith(around[3])
+
+
+def test_dedup_of_empty_tables(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert line_chunks.remove_repeated_chunks(empty).collect() == sentence_spans.remove_repeated_spans(empty).collect() == []
+
+
 def test_urls(spark):
     urls = {
         "HTTP://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
