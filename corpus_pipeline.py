@@ -16,8 +16,8 @@ from starload.session import run_folder, write_and_read
 
 
 def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with the length of the text as it is now."""
-    return rows.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """The columns of ``docs``, with the length of the text as it is now; emptied documents go."""
+    return rows.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_usual_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
