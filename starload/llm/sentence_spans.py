@@ -6,6 +6,9 @@ corpus. Sentences covered by a run that occurs earlier are removed.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,22 @@ from starload.session import join_small, run_folder, write_and_read
 # A sentence with its end marks and the white space behind it. Where no mark comes for 150
 # characters, the text is cut at commas and behind words of certain last letters instead, so
 # that the same passage is cut alike whatever stands around it.
-MARKS = r".!?\n。！？｡।؟۔…"
-SENTENCE = rf"(?:(?=[^{MARKS}]{{150}})[^{MARKS}]*?(?:[,，、،]|[glyаи](?=\s))|[^{MARKS}]*+[{MARKS}]*+)\s*+"
+MARKS, OTHER_MARKS = r".!?\n", "。！？｡।؟۔…"
+
+
+def _sentence(marks: str) -> str:
+    cut = r"[^{0}]*?(?:[,，、،]|[glyаи](?=\s))"
+    return (r"(?:[^{0}]{{0,149}}+(?:[{0}]++|$)|" + cut + r"|[^{0}]++[{0}]*+)\s*+").format(marks)
+
+
+def _parts(text: Column) -> Column:
+    """The sentences of a text, which concatenate to it."""
+    cut = lambda marks: F.regexp_extract_all(text, F.lit(_sentence(marks)), F.lit(0))
+    # The other marks slow the search down, so they are only looked for where they occur.
+    others = reduce(or_, (F.contains(text, F.lit(mark)) for mark in OTHER_MARKS))
+    return F.array_remove(F.when(others, cut(MARKS + OTHER_MARKS)).otherwise(cut(MARKS)), "")
+
+
 RUN_SENTENCES = 2
 RUN_WORDS = 12
 
@@ -26,7 +43,7 @@ def _split(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.withColumns(
         {
             "s_key": F.xxhash64(F.col(id_col), F.col(text_col)),
-            "s_parts": F.array_remove(F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(SENTENCE), F.lit(0)), ""),
+            "s_parts": _parts(F.coalesce(F.col(text_col), F.lit(""))),
         }
     )
 
