@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starload.operators.cleaning import PRICE_IQR_FACTOR
+from starload.operators.dimensions import customer_versions
+from starload.operators.selection import exact_quantiles
+from starload.plans.cleaning import CLEANED_LINES_SQL, cleaned_lines
+from starload.plans.warehouse import CUSTOMER_COUNTRY_VERSIONS_SQL
 from starload.session import join_small, run_folder, write_and_read
 from starload.sources import tables
 
@@ -35,6 +40,49 @@ def sales_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_by_past_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, invoices and revenue per month and the country that the customer had at the time of the sale.
+
+    Sales are the stored facts and the cleaned lines of all load days. A day's sales are
+    loaded the day after, so a sale belongs to the latest version of its customer that
+    began by then, or else to the first one. Customers without any version have no country.
+    """
+    lines = write_and_read(cleaned_lines(spark, data_dir), run_folder(spark, "cleaned"))
+    sold = lines.withColumnRenamed("customerid", "customerkey")
+    columns = ["customerkey", "invoiceno", "invoicedate", "quantity", "unitprice"]
+    sales = tables.stored_facts(spark, data_dir).select(*columns).unionByName(sold.select(*columns))
+    # Added up first, so that a customer with very many sales has few rows to join.
+    worth = F.col("quantity") * F.nanvl("unitprice", F.lit(None))
+    daily = sales.groupBy("customerkey", F.to_date("invoicedate").alias("day"), "invoiceno").agg(
+        F.count("*").alias("lines"), F.sum(worth).alias("revenue")
+    )
+    versions = customer_versions(tables.stored_customers(spark, data_dir), lines)
+    histories = versions.groupBy(F.col("customerid").alias("customerkey")).agg(
+        F.collect_list(F.struct("version", "country", "valid_from")).alias("versions")
+    )
+    began = F.filter("versions", lambda v: (v["version"] == 1) | (v["valid_from"] <= F.date_add("day", 1)))
+    placed = join_small(daily, histories, "customerkey", "left").withColumn("country", F.array_max(began)["country"])
+    return placed.groupBy("country", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.sum("lines").alias("lines"),
+        F.count_distinct("invoiceno").alias("invoices"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+    )
+
+
+def unusual_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose total lies above ``q3 + 1.5 IQR`` of all invoice totals, with that fence."""
+    worth = F.col("quantity") * F.nanvl("unitprice", F.lit(None))
+    invoices = tables.stored_facts(spark, data_dir).groupBy("invoiceno").agg(
+        F.min("invoicedate").alias("invoicedate"),
+        F.count("*").alias("lines"),
+        F.round(F.coalesce(F.sum(worth), F.lit(0.0)), 2).alias("value"),
+    )
+    invoices = write_and_read(invoices, run_folder(spark, "invoices"))
+    q1, q3 = exact_quantiles(invoices, "value", [0.25, 0.75])
+    fence = None if q1 is None else q3 + PRICE_IQR_FACTOR * (q3 - q1)
+    return invoices.withColumn("fence", F.lit(fence).cast("double")).where(F.col("value") > F.col("fence"))
+
+
 def top_products_by_revenue(spark: SparkSession, data_dir: str, n: int = TOP_PRODUCTS) -> DataFrame:
     """The ``n`` products with the highest revenue (ties: smaller key first)."""
     fact = tables.stored_facts(spark, data_dir)
@@ -167,3 +215,30 @@ SELECT stockcode, CAST(row_number() OVER (PARTITION BY stockcode ORDER BY invoic
        invoices / a.n / (b.n / (SELECT count(DISTINCT invoiceno) FROM items)) AS lift
 FROM pairs JOIN per a USING (stockcode) JOIN per b ON b.stockcode = companion
 """
+
+# Each sale under the latest customer version that began by the day after it, or the first one.
+SALES_BY_PAST_COUNTRY_SQL = f"""
+WITH versions AS ({CUSTOMER_COUNTRY_VERSIONS_SQL}),
+sales AS (
+  SELECT row_number() OVER () AS n, * FROM (
+    SELECT customerkey, invoiceno, invoicedate, quantity, unitprice FROM wh_fact_sales
+    UNION ALL
+    SELECT customerid, invoiceno, invoicedate, quantity, unitprice FROM ({CLEANED_LINES_SQL}))),
+placed AS (
+  SELECT s.*, v.country FROM sales s LEFT JOIN versions v
+    ON v.customerid = s.customerkey AND (v.version = 1 OR v.valid_from <= CAST(s.invoicedate AS DATE) + 1)
+  QUALIFY row_number() OVER (PARTITION BY n ORDER BY v.version DESC) = 1)
+SELECT country, strftime(invoicedate, '%Y-%m') AS month, count(*) AS lines, count(DISTINCT invoiceno) AS invoices,
+       coalesce(sum(CASE WHEN NOT isnan(unitprice) THEN quantity * unitprice END), 0) AS revenue
+FROM placed GROUP BY ALL
+"""
+
+# Invoices above the upper fence of all invoice totals.
+UNUSUAL_INVOICES_SQL = """
+WITH invoices AS (
+  SELECT invoiceno, min(invoicedate) AS invoicedate, count(*) AS lines,
+         round(coalesce(sum(CASE WHEN NOT isnan(unitprice) THEN quantity * unitprice END), 0), 2) AS value
+  FROM wh_fact_sales GROUP BY invoiceno),
+fence AS (SELECT quantile_cont(value, 0.75) + 1.5 * (quantile_cont(value, 0.75) - quantile_cont(value, 0.25)) AS fence FROM invoices)
+SELECT invoices.*, fence FROM invoices, fence WHERE value > fence
+"""

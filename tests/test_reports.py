@@ -24,6 +24,8 @@ CASES = [
     (reports.customer_revenue, reports.CUSTOMER_REVENUE_SQL),
     (reports.sales_by_calendar_day, reports.SALES_BY_CALENDAR_DAY_SQL),
     (reports.bought_together, reports.BOUGHT_TOGETHER_SQL),
+    (reports.sales_by_past_country, reports.SALES_BY_PAST_COUNTRY_SQL),
+    (reports.unusual_invoices, reports.UNUSUAL_INVOICES_SQL),
     (repair.repaired_facts, repair.REPAIRED_FACTS_SQL),
     (warehouse.customer_country_versions, warehouse.CUSTOMER_COUNTRY_VERSIONS_SQL),
 ]
