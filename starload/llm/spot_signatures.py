@@ -65,14 +65,9 @@ def fingerprint(signatures: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two sets of signatures, 1 for two empty ones.
-
-    The sizes bound it: where one set is over a hundred times the other the answer is
-    0 and the sets are not intersected.
-    """
+    """Jaccard similarity of two sets of signatures, 1 for two empty ones."""
     both = F.size(F.array_intersect(a, b))
-    short, long = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    return F.when(long == 0, 1.0).when(short * 100 < long, 0.0).otherwise(both / (F.size(a) + F.size(b) - both))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(both / (F.size(a) + F.size(b) - both))
 
 
 def near_sets(

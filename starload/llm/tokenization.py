@@ -98,9 +98,14 @@ class TextEncoder(ChunkEncoder):
 
     def __init__(self, path: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        # Chunks are plain text; only a text that holds an added token is encoded as the file says, and whole.
+        self.tokenizer, self.as_given = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         setup = json.loads(self.tokenizer.to_str())
+        added = [token["content"] for token in setup["added_tokens"]]
+        self.added = "|".join(map(re.escape, added)) or "$^"
+        # Starts the chunk of such a text; no other chunk has both an added token and a space.
+        self.whole = (added or [CUT])[0] + " "
         plain = (setup["normalizer"], setup["pre_tokenizer"].get("use_regex"), setup["pre_tokenizer"].get("add_prefix_space"))
         # "keeps": white space is part of tokens and words take the space before them.
         # "drops": white space only separates, and letters are lower-cased.
@@ -116,6 +121,20 @@ class TextEncoder(ChunkEncoder):
 
     def _chunks(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
         """All chunks of all texts, and where each text's chunks end."""
+        marked = pc.match_substring_regex(texts, self.added)
+        if pc.any(marked).as_py():
+            whole = texts.filter(marked).to_pylist()
+            parts = self._parts(pc.replace_with_mask(texts, marked, pa.array([""] * len(whole), pa.string()))).to_pylist()
+            for i, text in zip(np.flatnonzero(marked.to_numpy(zero_copy_only=False)), whole):
+                parts[i] = [self.whole + text]
+            parts = pa.array(parts, pa.list_(pa.string()))
+        else:
+            parts = self._parts(texts)
+        ends = parts.offsets.to_numpy()
+        return parts.flatten(), ends - ends[0]
+
+    def _parts(self, texts: pa.StringArray) -> pa.ListArray:
+        """The chunks of each text."""
         if self.spaces == "drops":
             parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         else:
@@ -129,8 +148,7 @@ class TextEncoder(ChunkEncoder):
                 parts = pa.array(parts, pa.list_(pa.string()))
             else:
                 parts = self._split(texts)
-        ends = parts.offsets.to_numpy()
-        return parts.flatten(), ends - ends[0]
+        return parts
 
     @staticmethod
     def _split(texts: pa.StringArray) -> pa.ListArray:
@@ -146,7 +164,7 @@ class TextEncoder(ChunkEncoder):
     def _encode_new(self, chunks: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of distinct chunks in any order, where each chunk's ids start, and how many there are."""
         texts = chunks.to_pylist()
-        single = pc.match_substring_regex(chunks, re.escape(self.mark) + r"|[\s\x0b\x1c-\x1f\x85\p{Z}]$|^$").to_numpy(zero_copy_only=False)
+        single = pc.match_substring_regex(chunks, re.escape(self.mark) + "|^" + re.escape(self.whole) + r"|[\s\x0b\x1c-\x1f\x85\p{Z}]$|^$").to_numpy(zero_copy_only=False)
         together, alone = np.flatnonzero(~single), np.flatnonzero(single)
         counts, starts = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         pools = [np.zeros(0, np.uint32)]
@@ -166,6 +184,9 @@ class TextEncoder(ChunkEncoder):
             counts[together] = ends - starts[together]
         if len(alone):
             parts = self._plainly([texts[i] for i in alone])
+            for place, i in enumerate(alone):
+                if texts[i].startswith(self.whole):
+                    parts[place] = self.as_given.encode(texts[i].removeprefix(self.whole), add_special_tokens=False).ids
             counts[alone] = [len(p) for p in parts]
             starts[alone] = sum(map(len, pools)) + np.cumsum(counts[alone]) - counts[alone]
             pools.append(np.array([i for p in parts for i in p], np.uint32))
