@@ -102,10 +102,9 @@ class TextEncoder(ChunkEncoder):
         self.tokenizer, self.as_given = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         setup = json.loads(self.tokenizer.to_str())
-        added = [token["content"] for token in setup["added_tokens"]]
-        self.added = "|".join(map(re.escape, added)) or "$^"
+        self.added = [token["content"] for token in setup["added_tokens"]]
         # Starts the chunk of such a text; no other chunk has both an added token and a space.
-        self.whole = (added or [CUT])[0] + " "
+        self.whole = (self.added or [CUT])[0] + " "
         plain = (setup["normalizer"], setup["pre_tokenizer"].get("use_regex"), setup["pre_tokenizer"].get("add_prefix_space"))
         # "keeps": white space is part of tokens and words take the space before them.
         # "drops": white space only separates, and letters are lower-cased.
@@ -121,8 +120,9 @@ class TextEncoder(ChunkEncoder):
 
     def _chunks(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
         """All chunks of all texts, and where each text's chunks end."""
-        marked = pc.match_substring_regex(texts, self.added)
-        if pc.any(marked).as_py():
+        found = [pc.match_substring(texts, token) for token in self.added]
+        if any(pc.any(one).as_py() for one in found):
+            marked = functools.reduce(pc.or_, found)
             whole = texts.filter(marked).to_pylist()
             parts = self._parts(pc.replace_with_mask(texts, marked, pa.array([""] * len(whole), pa.string()))).to_pylist()
             for i, text in zip(np.flatnonzero(marked.to_numpy(zero_copy_only=False)), whole):
