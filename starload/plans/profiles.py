@@ -16,7 +16,7 @@ from starload.operators.keys import dense_keys
 from starload.schemas import DATA_COLUMNS
 from starload.session import join_small
 from starload.sources.tables import raw_lines
-from starload.plans.cleaning import cleaned_lines
+from starload.plans.cleaning import CLEANED_LINES_SQL, cleaned_lines
 
 RAW_COLUMNS = [
     "id", "invoiceno", "stockcode", "description", "quantity", "invoicedate",
@@ -434,3 +434,20 @@ SELECT a.load_date, raw_rows, after_nulls, coalesce(cleaned, 0) AS cleaned, coal
        coalesce(customers, 0) AS customers, coalesce(stockcodes, 0) AS stockcodes, value
 FROM arrived a LEFT JOIN per USING (load_date)
 """
+
+# Reference SQL (DuckDB): box-plot numbers of cleaned quantity and price per load day.
+BOX_STATS_SQL = f"""
+WITH cleaned AS ({CLEANED_LINES_SQL}),
+present AS (
+  SELECT load_date, 'quantity' AS measure, CAST(quantity AS DOUBLE) AS value FROM cleaned WHERE quantity IS NOT NULL
+  UNION ALL
+  SELECT load_date, 'unitprice', unitprice FROM cleaned WHERE unitprice IS NOT NULL AND NOT isnan(unitprice)),
+boxes AS (
+  SELECT load_date, measure, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+  FROM present GROUP BY ALL),
+fenced AS (SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM present JOIN boxes USING (load_date, measure))
+SELECT load_date, measure, count(*) AS n, q1, median, q3,
+       min(value) FILTER (value >= low) AS whisker_low, max(value) FILTER (value <= high) AS whisker_high,
+       count(*) FILTER (value < low OR value > high) AS outliers
+FROM fenced GROUP BY load_date, measure, q1, median, q3
+"""

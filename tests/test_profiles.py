@@ -20,6 +20,7 @@ CASES = [
     (p.first_lines, p.FIRST_LINES_SQL),
     (p.batch_quartiles, p.BATCH_QUARTILES_SQL),
     (p.batch_fences, p.BATCH_FENCES_SQL),
+    (p.box_stats, p.BOX_STATS_SQL),
     (p.outlier_counts, p.OUTLIER_COUNTS_SQL),
     (p.max_below_fence, p.MAX_BELOW_FENCE_SQL),
     (p.negative_quantity_lines, p.NEGATIVE_QUANTITY_LINES_SQL),
