@@ -23,7 +23,7 @@ from starload.operators.cleaning import clean_lines
 from starload.plans.cleaning import CLEANED_LINES_SQL
 from starload.plans.loads import batches
 from starload.schemas import RAW_LINES
-from starload.session import join_small, run_folder, write_and_read
+from starload.session import join_small, run_folder
 from starload.sources import tables
 from starload.sources.warehouse_store import BASE_DAY, partition_values
 
@@ -110,7 +110,9 @@ def customer_revenue_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load(raw: DataFrame, days: list[dt.date], name: str) -> None:
         facts = clean_lines(raw).withColumnRenamed("customerid", "customerkey")
-        shares = write_and_read(day_shares(facts), f"{folder}/{name}", ["load_date"])
+        day_shares(facts).hint("rebalance", "load_date").write.partitionBy("load_date").parquet(f"{folder}/{name}")
+        # With the schema given, days without any line read as well.
+        shares = spark.read.schema(SHARES).parquet(f"{folder}/{name}")
         for day in days:
             kept.replace_day(day, shares)
 
