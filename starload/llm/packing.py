@@ -2,7 +2,10 @@
 
 Hierarchical residual packing: partitions pack their own pieces best-fit; nearly full
 sequences are final; the underfull ones go on as items of the next round, which runs
-in fewer partitions, until one partition has seen all that is left.
+in at most half as many partitions, until one partition has seen all that is left.
+Best-fit leaves each partition at most one sequence that is half full or less, and two
+sequences only ever join if one of them is such. So of equally full sequences no more
+go on than there are partitions; the others could never be needed.
 """
 
 from __future__ import annotations
@@ -109,7 +112,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, spare: int = 8) ->
     columns = pieces.columns
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
 
-    def packed(step: int):
+    def packed(step: int, tasks: int):
         def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = [part for part in parts if part.num_rows]
             if not rows:
@@ -127,11 +130,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, spare: int = 8) ->
             bins, offsets = best_fit(sizes, capacity)
             filled = np.bincount(bins, sizes)
             target = bins[item]
+            order = np.argsort(filled, kind="stable")
+            equal_before = np.empty(len(filled), np.int64)
+            equal_before[order] = np.arange(len(filled)) - np.searchsorted(filled[order], filled[order])
+            closed = (filled >= capacity - spare) | ((2 * filled > capacity) & (equal_before >= tasks))
             base = (step << 56) + (TaskContext.get().partitionId() << 32)
             new = {
                 "sequence_id": pa.array(base + target),
                 "offset": pa.array(offsets[item] + inner),
-                "closed": pa.array(filled[target] >= capacity - spare),
+                "closed": pa.array(closed[target]),
             }
             table = table.select(columns)
             for name, values in new.items():
@@ -143,18 +150,18 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, spare: int = 8) ->
     done = []
     left = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     count, step = pieces.count(), 0
+    tasks = max(1, -(-count // TASK_PIECES))
     while True:
-        tasks = max(1, -(-count // TASK_PIECES))
         spread = left.repartition(tasks, *(["sequence_id"] if step else columns))
         result = write_and_read(
-            spread.mapInArrow(packed(step), f"{kinds}, sequence_id long, offset long, closed boolean"), f"{folder}/{step}"
+            spread.mapInArrow(packed(step, tasks), f"{kinds}, sequence_id long, offset long, closed boolean"), f"{folder}/{step}"
         )
         done.append(result.where("closed").drop("closed"))
         left = result.where("not closed").drop("closed")
-        before, count, step = count, left.count(), step + 1
-        # Stop when one task has packed all that was left, or rounds no longer close sequences.
-        if tasks == 1 or count == 0 or count > 0.98 * before and step > 1:
+        count, step = left.count(), step + 1
+        if tasks == 1 or count == 0:
             break
+        tasks = max(1, min(tasks // 2, -(-count // TASK_PIECES)))
     for part in done:
         left = left.unionByName(part)
     return left

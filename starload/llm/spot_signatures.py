@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from starload.llm.corpus import documents
 from starload.llm.quality import COMMON_WORDS, SPACE
-from starload.session import run_folder, write_and_read
+from starload.session import join_small, run_folder, write_and_read
 
 CHAIN_WORDS = 3
 # One word in this many is an anchor by its hash, for texts without common words.
 HASHED_ANCHORS = 16
 # Documents that one window of neighbours holds.
 BUCKET_DOCUMENTS = 4000
+# Documents with an id divisible by this are searched for among all documents.
+ASKED_IDS = 100
 
 
 def with_signatures(docs: DataFrame, text_col: str, name: str) -> DataFrame:
@@ -80,51 +82,66 @@ def near_sets(
     likeness)`` of different sets with a Jaccard similarity of at least ``least``, where
     a document of ``set_id`` was asked for. Documents with equal signatures share a set
     and are compared once. Texts without words share one set that is like no other.
-
-    Sets are partitioned by length so that like ones are in the same or neighbouring
-    partitions. A pair is compared if it shares one of the rarest signatures of both,
-    as many as a like pair cannot avoid, and if the lengths allow the similarity.
     """
     folder = run_folder(docs.sparkSession, "spot-signatures")
     told = with_signatures(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", "own")
-    told = told.select("id", F.array_sort("own").alias("own")).withColumn("set_id", F.xxhash64("own"))
-    told = write_and_read(told, f"{folder}/members")
-    sets = told.groupBy("set_id").agg(F.first("own").alias("own"))
-    sets = write_and_read(sets.where(F.size("own") > 0), f"{folder}/sets")
-
-    spread = sets.select("set_id", F.explode("own").alias("signature"))
-    counts = spread.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
-    by_rarity = F.array_sort(F.collect_list(F.struct("n", "signature")))
-    ranked = spread.join(counts, "signature").groupBy("set_id").agg(by_rarity.alias("ranked"))
-    # The margins keep rounding from losing a pair that is just like enough.
-    length = F.size("ranked")
-    needed = F.ceil(length * least - 1e-9).cast("int")
-    keys = ranked.select(
-        "set_id",
-        length.alias("length"),
-        F.floor(F.log(length) / (1e-9 - math.log(least))).alias("part"),
-        F.explode(F.slice("ranked", F.lit(1), length - needed + 1)["signature"]).alias("signature"),
-    )
-    keys = write_and_read(keys, f"{folder}/keys")
+    told = write_and_read(told.select("id", set_id("own").alias("set_id"), "own"), f"{folder}/members")
+    wanted = told.join(asked.select(F.col(id_col).alias("id")), "id", "left_semi")
+    return told.select(F.col("id").alias(id_col), "set_id"), like_sets(told, wanted, least)
+
+
+def set_id(signatures: str) -> Column:
+    """One number for a set of signatures, whatever their order."""
+    return F.xxhash64(F.array_sort(signatures))
+
+
+def like_sets(told: DataFrame, wanted: DataFrame, least: float = 0.8) -> DataFrame:
+    """Pairs ``(set_id, near_id, likeness)`` of the sets in ``wanted`` and all different ones in ``told`` like them.
 
-    wanted = told.join(asked.select(F.col(id_col).alias("id")), "id", "left_semi").select("set_id")
-    probes = keys.join(wanted, "set_id", "left_semi").select(
-        "set_id", F.col("length").alias("own_length"), "signature", F.explode(F.sequence(F.col("part") - 1, F.col("part") + 1)).alias("part")
+    Both have columns ``set_id`` and ``own`` (the signatures), with any number of rows per set.
+
+    Sets are partitioned by length so that like ones are in the same or neighbouring
+    partitions. A pair is compared if it shares one of the wanted set's rarest signatures, of
+    which it takes as many as a like set cannot lack all, and if the lengths allow the
+    similarity. Only signatures of wanted sets are gathered, and repeats of a set once.
+    """
+    folder = run_folder(told.sparkSession, "like-sets")
+    wanted = wanted.where(F.size("own") > 0).groupBy("set_id").agg(F.first("own").alias("own"))
+    wanted = write_and_read(wanted, f"{folder}/wanted")
+    signature = F.explode("own").alias("signature")
+    length = F.size("own").alias("length")
+    shared = join_small(told.select("set_id", length, signature), wanted.select(signature).distinct(), "signature")
+    shared = write_and_read(shared.distinct(), f"{folder}/shared")
+
+    # The margins keep rounding from losing a pair that is just like enough.
+    part = F.floor(F.log("length") / (1e-9 - math.log(least)))
+    counts = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
+    ranked = wanted.select("set_id", length, signature).join(counts, "signature").groupBy("set_id", "length").agg(
+        F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("ranked")
     )
+    needed = F.ceil(F.col("length") * least - 1e-9).cast("int")
+    probes = ranked.select(
+        "set_id",
+        F.col("length").alias("own_length"),
+        F.explode(F.sequence(part - 1, part + 1)).alias("part"),
+        F.slice("ranked", F.lit(1), F.col("length") - needed + 1)["signature"].alias("own"),
+    ).select("set_id", "own_length", "part", signature)
     fits = F.least("length", "own_length") >= F.greatest("length", "own_length") * least - 1e-9
     found = (
-        probes.join(keys.withColumnRenamed("set_id", "near_id"), ["signature", "part"])
+        probes.join(shared.withColumnRenamed("set_id", "near_id").withColumn("part", part), ["signature", "part"])
         .where((F.col("set_id") != F.col("near_id")) & fits)
         .select("set_id", "near_id")
         .distinct()
     )
-    pairs = (
-        found.join(sets, "set_id")
-        .join(sets.select(F.col("set_id").alias("near_id"), F.col("own").alias("near")), "near_id")
-        .select("set_id", "near_id", likeness(F.col("own"), F.col("near")).alias("likeness"))
+    # What a set shares with any wanted set is all that an intersection with one of them can hold.
+    near = shared.groupBy(F.col("set_id").alias("near_id"), "length").agg(F.collect_list("signature").alias("near"))
+    both = F.size(F.array_intersect("own", "near"))
+    return (
+        found.join(wanted, "set_id")
+        .join(near, "near_id")
+        .select("set_id", "near_id", (both / (F.size("own") + F.col("length") - both)).alias("likeness"))
         .where(F.col("likeness") >= least)
     )
-    return told.select(F.col("id").alias(id_col), "set_id"), pairs
 
 
 def _bucket(key: Column, starts: list[int]) -> Column:
@@ -191,6 +208,13 @@ def edit_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
     The edited text keeps the first half and goes on with the start of the next document
     (ascending id; the first follows the last). ``near_edited`` compares it with the
     original, ``near_next`` compares the document with the next one.
+
+    All documents are then searched for those like one whose id ends in 00: ``n_near_sets`` is
+    the number of different sets of signatures with a similarity of 0.8 or more to the
+    document's, null where no document with the same signatures was asked for.
+
+    A null text counts as empty. Empty and blank texts have no signatures; two of them are
+    alike, and near no other. A single document is its own next one; no documents give no rows.
     """
 
     def edited(docs: DataFrame, window) -> DataFrame:
@@ -208,7 +232,7 @@ def edit_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
         return docs.withColumn("next", F.coalesce(F.lead("own").over(window), "own"))
 
     docs = documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return with_next(docs, "doc_id", [edited, following]).select(
+    told = with_next(docs, "doc_id", [edited, following]).select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -217,4 +241,11 @@ def edit_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         likeness(F.col("own"), F.col("next")).alias("near_next"),
         F.size("own").alias("n_signatures"),
+        set_id("own").alias("set_id"),
+        "own",
     )
+    told = write_and_read(told, run_folder(spark, "signed"))
+    wanted = told.where(F.col("doc_id") % ASKED_IDS == 0)
+    near = like_sets(told, wanted).groupBy("set_id").agg(F.count(F.lit(1)).alias("n"))
+    near = wanted.select("set_id").distinct().join(near, "set_id", "left").select("set_id", F.coalesce("n", F.lit(0)).alias("n_near_sets"))
+    return join_small(told.drop("own"), near, "set_id", "left").drop("set_id")

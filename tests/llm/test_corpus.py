@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import random
 import re
 import time
@@ -146,6 +147,15 @@ def test_underfull_sequences_meet_in_later_rounds(spark, monkeypatch):
     assert got.count() == 200 and max(filled) <= 100 and len(filled) <= sum(n for _, n in sizes) / 100 * 1.1 + 1
 
 
+def test_rounds_go_on_until_one_task_has_seen_the_rest(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TASK_PIECES", 51)
+    # Two fit in a sequence, which is then far from full; most tasks have one left over.
+    sizes = [(i, 36 + i % 3) for i in range(400)]
+    got = packing.pack(spark.createDataFrame(sizes, "name long, length long"), capacity=100, spare=0)
+    filled = [r[1] for r in got.groupBy("sequence_id").sum("length").collect()]
+    assert got.count() == 400 and max(filled) <= 100 and len(filled) == 200
+
+
 def test_pieces_equal_the_library_and_decode(spark, docs, rows):
     model = tokenizer_file("piece_bpe_32k.model")
     plain = sentencepiece.SentencePieceProcessor(model_file=model)
@@ -374,6 +384,36 @@ def test_neighbours_and_signatures(spark, rows, monkeypatch):
     assert set(signed[3 * 3]) == set(signed[60 * 3]) and not signed[64 * 3] and signed[66 * 3]
 
 
+def test_edited_and_next_texts_are_compared(spark, tmp_path):
+    rng = random.Random(8)
+    base = " ".join(sentence(rng, 12) for _ in range(9))
+    texts = [base, base + " and the quiet harbour keeps boats", None, "", base, "one", *[" ".join(sentence(rng, 12) for _ in range(n)) for n in range(1, 9)]]
+    docs = spark.createDataFrame([(100 * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in spot_signatures.edit_resistance(spark, str(tmp_path)).collect()}
+    texts = [t or "" for t in texts]
+    edited = []
+    for n, text in enumerate(texts):
+        half = len(text) // 2
+        edited.append(text[: len(text) - half] + texts[(n + 1) % len(texts)][:half])
+    signed = spark.createDataFrame(list(enumerate(texts + edited)), "id long, text string")
+    own = {r.id: set(r.s) for r in spot_signatures.with_signatures(signed, "text", "s").collect()}
+
+    def like(a, b):
+        return len(own[a] & own[b]) / len(own[a] | own[b]) if own[a] | own[b] else 1.0
+
+    assert len(got) == len(texts)
+    for n, text in enumerate(texts):
+        r, following = got[100 * n], (n + 1) % len(texts)
+        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited[n].encode()).hexdigest())
+        assert (r.near_edited, r.near_next) == pytest.approx((like(n, len(texts) + n), like(n, following)))
+        others = {frozenset(own[i]) for i in range(len(texts)) if own[i] != own[n] and own[n] and like(n, i) >= 0.8}
+        assert r.n_near_sets == len(others)
+    assert got[0].fingerprint == got[400].fingerprint and got[0].n_near_sets == 1
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert spot_signatures.edit_resistance(spark, f"{tmp_path}/none").collect() == []
+
+
 def test_near_signature_sets_equal_brute_force(spark):
     rng = random.Random(5)
     texts = []
