@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starload.functions.columns import nan_to_null
 from starload.operators.cleaning import PRICE_IQR_FACTOR
 from starload.operators.dimensions import customer_versions
-from starload.operators.selection import exact_quantiles
+from starload.operators.selection import exact_quantiles, value_at_rank
 from starload.plans.cleaning import CLEANED_LINES_SQL, cleaned_lines
 from starload.plans.warehouse import CUSTOMER_COUNTRY_VERSIONS_SQL
 from starload.session import join_small, run_folder, write_and_read
@@ -20,6 +21,7 @@ from starload.sources import tables
 
 TOP_PRODUCTS = 10
 COMPANIONS = 5
+SCORES = 5
 
 
 def revenue() -> F.Column:
@@ -112,6 +114,32 @@ def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: days since the last purchase, invoices and revenue, each with a score from 1 to 5.
+
+    A score is 1 plus the number of whole fifths of all customers that are strictly worse, so
+    equal values have equal scores. It takes only the values at four ranks of each measure,
+    which are selected without ranking the customers in one task. A null or NaN price adds nothing.
+    """
+    fact = tables.stored_facts(spark, data_dir)
+    latest = fact.agg(F.max(F.to_date("invoicedate"))).first()[0]
+    customers = fact.groupBy("customerkey").agg(
+        F.date_diff(F.lit(latest), F.to_date(F.max("invoicedate"))).alias("recency"),
+        F.count_distinct("invoiceno").alias("invoices"),
+        F.round(F.coalesce(F.sum(F.col("quantity") * nan_to_null("unitprice")), F.lit(0.0)), 2).alias("revenue"),
+    )
+    customers = write_and_read(customers, run_folder(spark, "segments"))
+    count = customers.count()
+
+    def score(better: F.Column) -> F.Column:
+        values = customers.select(better.cast("double").alias("value"))
+        marks = [value_at_rank(values, -(-k * count // SCORES) - 1) for k in range(1, SCORES)] if count else []
+        return sum([(better > F.lit(mark)).cast("int") for mark in marks], F.lit(1))
+
+    measures = {"recency": -F.col("recency"), "invoices": F.col("invoices"), "revenue": F.col("revenue")}
+    return customers.select("*", *[score(better).alias(f"{name}_score") for name, better in measures.items()])
+
+
 def sales_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and lines for every calendar day, days without sales included."""
     fact = tables.stored_facts(spark, data_dir)
@@ -242,3 +270,18 @@ WITH invoices AS (
 fence AS (SELECT quantile_cont(value, 0.75) + 1.5 * (quantile_cont(value, 0.75) - quantile_cont(value, 0.25)) AS fence FROM invoices)
 SELECT invoices.*, fence FROM invoices, fence WHERE value > fence
 """
+
+# Recency, invoices and revenue of every customer, scored by the share of customers that are worse.
+CUSTOMER_SEGMENTS_SQL = """
+WITH customers AS (
+  SELECT customerkey, CAST((SELECT max(invoicedate) FROM wh_fact_sales) AS DATE) - CAST(max(invoicedate) AS DATE) AS recency,
+         count(DISTINCT invoiceno) AS invoices,
+         round(coalesce(sum(CASE WHEN NOT isnan(unitprice) THEN quantity * unitprice END), 0), 2) AS revenue
+  FROM wh_fact_sales GROUP BY customerkey),
+worse AS (
+  SELECT *, count(*) OVER () AS n, rank() OVER (ORDER BY recency DESC) - 1 AS r, rank() OVER (ORDER BY invoices) - 1 AS i,
+         rank() OVER (ORDER BY revenue) - 1 AS v FROM customers)
+SELECT customerkey, recency, invoices, revenue, 1 + 5 * r // n AS recency_score, 1 + 5 * i // n AS invoices_score,
+       1 + 5 * v // n AS revenue_score
+FROM worse
+"""

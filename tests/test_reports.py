@@ -22,6 +22,7 @@ CASES = [
     (reports.sales_by_country_month, reports.SALES_BY_COUNTRY_MONTH_SQL),
     (reports.top_products_by_revenue, reports.TOP_PRODUCTS_BY_REVENUE_SQL),
     (reports.customer_revenue, reports.CUSTOMER_REVENUE_SQL),
+    (reports.customer_segments, reports.CUSTOMER_SEGMENTS_SQL),
     (reports.sales_by_calendar_day, reports.SALES_BY_CALENDAR_DAY_SQL),
     (reports.bought_together, reports.BOUGHT_TOGETHER_SQL),
     (reports.sales_by_past_country, reports.SALES_BY_PAST_COUNTRY_SQL),
