@@ -47,6 +47,14 @@ def day_shares(facts: DataFrame) -> DataFrame:
     )
 
 
+def shares_of(stored: DataFrame, day: DataFrame) -> DataFrame:
+    """The stored shares of the customers in ``day``.
+
+    Few of all customers buy on one day, so the stored shares are filtered where they are, not shuffled.
+    """
+    return join_small(stored, day.select("customerkey").distinct(), "customerkey", "left_semi")
+
+
 class CustomerRevenue:
     """The stored report below ``folder``, which starts empty."""
 
@@ -76,7 +84,7 @@ class CustomerRevenue:
             *[F.lit(None).cast("timestamp_ntz").alias(name) for name in ("first_purchase", "last_purchase")],
         )
         now = fresh.unionByName(gone)
-        others = stored.where(~own_day).drop("load_date").join(now.select("customerkey"), "customerkey", "left_semi")
+        others = shares_of(stored.where(~own_day).drop("load_date"), now)
         figures = (
             others.unionByName(now)
             .groupBy("customerkey")

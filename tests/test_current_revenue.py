@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from starload.plans import current_revenue
-from starload.plans.current_revenue import CustomerRevenue, day_shares
+from starload.plans.current_revenue import CustomerRevenue, day_shares, shares_of
 from starload.session import run_folder
 from tests.conftest import assert_same_rows
 
@@ -50,6 +50,21 @@ def test_days_are_added_replaced_and_taken_back(spark):
     assert rows(kept) == both
 
 
+def test_stored_shares_are_not_shuffled_to_update_a_day(spark):
+    stored = spark.range(1000).selectExpr("id % 100 AS customerkey", "string(id) AS invoiceno")
+    day = spark.createDataFrame([(1,), (1,), (5,)], "customerkey long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Stands for tables too large for Spark to broadcast by its own estimate.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = shares_of(stored, day)
+        assert found.count() == 20
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_report_matches_one_made_afresh(spark, small_dir, tmp_path):
     lines = spark.read.parquet(f"{small_dir}/raw_invoice_lines.parquet")
     days = [r[0] for r in lines.select("load_date").distinct().orderBy("load_date").limit(6).collect()]
