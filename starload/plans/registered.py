@@ -201,7 +201,7 @@ def load(store: WarehouseStore, raw: DataFrame, days: list[dt.date] | None = Non
     cleaned = replace_days(store, "retail_cleaned", clean_lines(staged), days)
     sold = cleaned.where(F.col("stockcode").isNotNull())
     _register_codes(store, sold)
-    numbered = write_and_read(dense_keys(sold, LINE_ORDER, "_place", 0), run_folder(store.spark, "numbered"))
+    numbered = dense_keys(sold, LINE_ORDER, "_place", 0)
     shifts = _register_days(store, numbered, days)
     _register_values(store, cleaned, days)
     _refresh_dimensions(store)

@@ -103,6 +103,13 @@ def test_withdrawn_files_take_their_values_back(spark, store):
     assert [(r[0], r[5]) for r in facts(store, [D3])] == [(7, 10), (8, 11)]
 
 
+def test_numbered_lines_are_not_written_a_second_time(spark, store, monkeypatch):
+    copies = []
+    monkeypatch.setattr(registered, "write_and_read", lambda df, path: copies.append(path) or df)
+    registered.load(store, spark.createDataFrame([line(D1, "a", 0, "A", 1.0, "x"), line(D1, "a", 1, "B", 1.0, "x")], RAW_LINES))
+    assert [r[0] for r in facts(store)] == [1, 2] and copies == []
+
+
 def test_a_day_with_more_lines_than_before_moves_behind_all_keys(spark, store):
     rows = [line(D1, "a", 0, "A", 1.0, "x"), line(D2, "b", 0, "A", 1.0, "x")]
     registered.load(store, spark.createDataFrame(rows, RAW_LINES))
