@@ -36,7 +36,11 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     records = write_and_read(placed.withColumn(last, F.regexp_replace(last, "\r$", "")), run_folder(spark, "csv-files"))
 
     written = F.concat_ws(",", *DATA_COLUMNS)
-    headers = records.groupBy("_path").agg(F.min("_place").alias("_first"), F.min_by(written, "_place").alias("_header"))
+    # First places come before header texts: numbers are aggregated without sorting all records by file.
+    firsts = records.groupBy("_path").agg(F.min("_place").alias("_first"))
+    headers = join_small(records, firsts, "_path").where(F.col("_place") == F.col("_first")).select(
+        "_path", "_first", written.alias("_header")
+    )
     rest = join_small(records, headers, "_path").where(F.col("_place") > F.col("_first"))
     expected = F.regexp_replace("_header", "^﻿", "") == ",".join(SOURCE_HEADER)
     texts = rest.withColumns({name: null_token_to_null(F.col(name)) for name in DATA_COLUMNS}).withColumns(

@@ -6,6 +6,7 @@ import csv
 import random
 
 from starload.schemas import NULL_TOKENS, SOURCE_HEADER
+from starload.sources import csv_files
 from starload.sources.csv_files import read_csv_files
 
 HEADER = ",".join(SOURCE_HEADER)
@@ -43,3 +44,16 @@ def test_faults_are_named_and_folders_become_columns(spark, tmp_path):
         ("2024-01-02", 1, "fields"), ("2024-01-02", 2, "fields"), ("2024-01-02", 3, "quantity"), ("2024-01-03", 0, "header"),
     ]
     assert sorted((r.id, r.description) for r in found if not r.reason) == [(0, "TEXT"), (4, "T\n\nT")]
+
+
+def test_headers_are_found_without_sorting_all_records(spark, tmp_path, monkeypatch):
+    (tmp_path / "x.csv").write_text(HEADER + "\n1,A,TEXT,2,1/2/2024 9:00,1.5,1,Spain\n")
+    plans, join = [], csv_files.join_small
+
+    def recorded(big, small, *args, **kwargs):
+        plans.append(small._jdf.queryExecution().toString())
+        return join(big, small, *args, **kwargs)
+
+    monkeypatch.setattr(csv_files, "join_small", recorded)
+    assert [(r.id, r.reason) for r in read_csv_files(spark, str(tmp_path)).collect()] == [(0, None)]
+    assert plans and not any("SortAggregate" in plan for plan in plans)
