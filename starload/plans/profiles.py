@@ -173,9 +173,14 @@ def masked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load day and column: rows, missing and distinct present values, in one aggregation."""
+    """Per load day and column: rows, missing and distinct present values, in one aggregation.
+
+    Lines of a file are brought together first: they repeat most values, so a task keeps
+    few distinct ones, and its share of the lines does not grow with the table.
+    """
     columns = [c for c in RAW_COLUMNS if c != "load_date"]
-    return profiling.batch_profile(raw_lines(spark, data_dir), "load_date", columns)
+    lines = raw_lines(spark, data_dir).hint("rebalance", "load_date", "source_file")
+    return profiling.batch_profile(lines, "load_date", columns)
 
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from starload.plans import profiles as p
+from starload.schemas import RAW_LINES
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -40,3 +43,12 @@ def test_profile_matches_sql(spark, folder, job, sql):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     cols, rows = duck(data_dir, sql)
     assert_same_rows(job(spark, data_dir), cols, rows)
+
+
+def test_batch_profile_bounds_the_lines_of_a_task(spark, tmp_path):
+    rows = [(n, "1", "A", None, 1, "1/2/2024 9:00", float("nan"), 1.0, "Spain", "a.csv", date(2024, 1, 2)) for n in range(3)]
+    spark.createDataFrame(rows, RAW_LINES).write.parquet(str(tmp_path / "raw_invoice_lines.parquet"))
+    profile = p.batch_profile(spark, str(tmp_path))
+    found = {r.column_name: (r.rows, r.missing, r.distinct_values) for r in profile.collect()}
+    assert found["id"] == (3, 0, 3) and found["unitprice"] == found["description"] == (3, 3, 0) and found["country"] == (3, 0, 1)
+    assert "REBALANCE_PARTITIONS_BY_COL" in profile._jdf.queryExecution().toString()
