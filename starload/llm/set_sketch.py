@@ -14,10 +14,12 @@ The search takes these steps:
    sketches and set sizes together; pairs far below the least similarity are discarded;
 4. the others are verified on their full sets.
 
-A bucket of n nodes gives n - 1 pairs first, each with the bucket's first node. Only
-where a bucket then still holds several groups, the nodes outside its largest group are
-compared with all nodes of other groups, so no link is lost and a large group of near
-copies never lists all its pairs.
+A bucket of n nodes gives n - 1 pairs first, each with the bucket's first node. Where a
+bucket then still holds several groups, the nodes outside its largest group are compared
+with the middle of that group, and after that with those nodes of other groups that share
+one of their rarest shingles, of which so many are taken as sets of the least similarity
+cannot lack all. So no link is lost, and neither a large group of near copies nor the texts
+that just miss it list all their pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.corpus import connected_components, documents
+from starload.llm.corpus import connected_components, documents, overlapping_sets, ranked_sets
 from starload.session import join_small, run_folder, write_and_read
 
 BANDS, BAND_REGISTERS = 50, 6
@@ -138,6 +140,40 @@ def _likely(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     )
 
 
+def _texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(node, text)`` of the nodes in ``wanted``, once for every row that repeats the node's document."""
+    own = nodes.select("node", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    wanted = own.join(wanted.select("node"), "node")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return join_small(docs, wanted, same).select("node", F.col("text").cast("binary").alias("text"))
+
+
+def _members(texts: DataFrame, width: int) -> DataFrame:
+    """``(node, size, member)``: the hashed shingles of every node's text."""
+
+    def hashed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for node, text in zip(part["node"].to_pylist(), part["text"]):
+                own = np.array([xxhash.xxh64_intdigest(s) for s in shingles(text.as_py(), width)], np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([node]), pa.array([len(own)]), pa.array([own], pa.list_(pa.int64()))], ["node", "size", "members"]
+                )
+
+    told = texts.mapInArrow(hashed, "node long, size long, members array<long>").dropDuplicates(["node"])
+    return told.select("node", "size", F.explode("members").alias("member"))
+
+
+def _middles(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(component, node)``: the set of every group that differs least from the others in it.
+
+    The differences are told by how many sets have each member, without comparing sets.
+    """
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    alike = 2 * F.col("common") - F.col("n") * F.col("size")
+    told = sets.join(groups, "node").join(sizes, "component")
+    return told.groupBy("component").agg(F.max_by("node", F.struct(alike, "node")).alias("node"))
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, least: float) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets have the least similarity."""
 
@@ -153,10 +189,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, l
                 keep.append(100 * shared >= round(100 * least) * (len(own) + len(members) - shared))
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.select("node", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).join(wanted, "node")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    texts = join_small(docs, wanted, same).select("node", F.col("text").cast("binary").alias("text"))
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs)
     return (
         pairs.join(texts.toDF("a", "_ta"), "a").join(texts.toDF("b", "_tb"), "b").mapInArrow(confirmed, "a long, b long")
     )
@@ -182,7 +215,7 @@ def links(nodes: DataFrame, docs: DataFrame, width: int, least: float) -> DataFr
         _verified(write_and_read(_likely(met, nodes, least), f"{folder}/likely"), nodes, docs, width, least), f"{folder}/links"
     )
 
-    # Buckets that still hold several groups: whoever is outside the largest one meets all others.
+    # Buckets that still hold several groups: whoever is outside the largest one may be linked to any other.
     groups = connected_components(found)
     grouped = nodes.select("node", "size", "registers").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
@@ -195,17 +228,30 @@ def links(nodes: DataFrame, docs: DataFrame, width: int, least: float) -> DataFr
         .where("groups > 1").drop("groups")
     )
     rows = write_and_read(join_small(rows, mixed, "key"), f"{folder}/mixed")
-    outside = rows.where(F.col("component") != F.col("largest")).select(
-        "key", F.col("node").alias("a"), F.col("size").alias("_na"), F.col("component").alias("_ga")
-    )
-    pairs = outside.join(rows, "key").where(
-        (F.col("_ga") != F.col("component"))
-        & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("node")))
-        & _alike_in_size("_na", "size", least)
+    crowd = rows.select("node", "component").distinct()
+    sets = write_and_read(ranked_sets(_members(_texts(crowd, nodes, docs), width)), f"{folder}/sets")
+
+    # Most of those outside are near the middle of the largest group, if they are near any of it.
+    middle = _middles(sets, crowd).select(F.col("component").alias("largest"), F.col("node").alias("middle"))
+    away = rows.where(F.col("component") != F.col("largest")).select("node", "largest").distinct()
+    pairs = away.join(middle, "largest").select(F.least("node", "middle").alias("a"), F.greatest("node", "middle").alias("b"))
+    central = write_and_read(_likely(pairs.distinct(), nodes, least), f"{folder}/likely-central")
+    found = found.unionByName(write_and_read(_verified(central, nodes, docs, width, least), f"{folder}/links-central"))
+
+    groups = connected_components(found)
+    rows = (
+        rows.select("node", "largest")
+        .distinct()
+        .join(groups.toDF("node", "group"), "node", "left")
+        .join(groups.toDF("largest", "_largest"), "largest", "left")
+        .select("node", F.coalesce("group", "node").alias("group"), F.coalesce("_largest", "largest").alias("largest"))
     )
-    pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    new = write_and_read(pairs.join(met, ["a", "b"], "left_anti"), f"{folder}/met-late")
-    likely = write_and_read(_likely(new, nodes, least), f"{folder}/likely-late")
+    crowd = rows.groupBy("node", "group").agg(F.max(F.col("group") != F.col("largest")).alias("outside"))
+    sets = write_and_read(sets.join(crowd, "node"), f"{folder}/grouped")
+    pairs = overlapping_sets(sets.where("outside"), sets, least)
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = write_and_read(pairs, f"{folder}/met-late")
+    likely = write_and_read(_likely(pairs, nodes, least), f"{folder}/likely-late")
     return found.unionByName(_verified(likely, nodes, docs, width, least))
 
 

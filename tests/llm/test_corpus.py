@@ -28,7 +28,7 @@ from starload.llm import (
     toxicity,
     url_filter,
 )
-from starload.llm.corpus import connected_components
+from starload.llm.corpus import connected_components, overlapping_sets, ranked_sets
 from starload.llm.tokenization import tokenizer_file
 from starload.session import run_folder
 
@@ -442,3 +442,26 @@ def test_near_signature_sets_equal_brute_force(spark):
     assert {(r.set_id, r.near_id): r.likeness for r in pairs.collect()} == pytest.approx(want)
     empty, none = spot_signatures.near_sets(docs.limit(0), asked)
     assert empty.count() == none.count() == 0
+
+
+def test_overlapping_sets_lose_no_pair_and_skip_near_misses(spark):
+    rng = random.Random(3)
+    base = list(range(100))
+    sets = [set(rng.sample(range(40), rng.randint(1, 12))) for _ in range(150)]
+    # Copies of one set, some with so many members of their own that they are like few others.
+    for n in range(150):
+        own = rng.choice((1, 2, 4, 14, 16))
+        sets.append(set(rng.sample(base, 100 - own)) | {1000 * (n + 1) + k for k in range(own)})
+    members = [(n, len(s), m) for n, s in enumerate(sets) for m in s]
+    ranked = ranked_sets(spark.createDataFrame(members, "node long, size long, member long"))
+    ranked = ranked.withColumn("group", F.col("node"))
+    found = {tuple(r) for r in overlapping_sets(ranked, ranked, 0.8).collect()}
+    like = {
+        (a, b)
+        for a, s in enumerate(sets)
+        for b, t in enumerate(sets)
+        if a != b and 100 * len(s & t) >= 80 * len(s | t)
+    }
+    assert len(like) > 1000 and like <= found
+    far = {n for n, s in enumerate(sets) if n >= 150 and len(s & set(base)) <= 86}
+    assert not [(a, b) for a, b in found if a in far and b in far]

@@ -74,3 +74,21 @@ def test_sketches_merge_and_estimate():
     small = set_sketch.registers(hashes(range(90)))
     estimate = set_sketch.likely_similarity(a[None], small[None], np.array([900]), np.array([90]))
     assert abs(estimate[0] - 0.1) < 0.06
+
+
+def test_near_misses_are_not_compared_with_a_whole_group(spark, monkeypatch):
+    rng = random.Random(11)
+    base = rng.choices(WORDS, k=150)
+    # Copies of one text: most are near it, the others miss the least similarity by little.
+    texts = [" ".join(base)] + [edited(rng, base, rng.choice((1, 2, 3, 4, 11, 12, 13))) for _ in range(300)]
+    rows = list(enumerate(texts))
+    compared, likely = [], set_sketch._likely
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return likely(pairs, *others)
+
+    monkeypatch.setattr(set_sketch, "_likely", counted)
+    found = set_sketch.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2).collect()
+    assert sorted(map(tuple, found)) == sorted(classes(rows, 2))
+    assert sum(compared[1:]) < 3 * len(rows)
