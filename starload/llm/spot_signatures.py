@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.llm.corpus import documents
+from starload.llm.corpus import documents, overlapping_sets, ranked_sets
 from starload.llm.quality import COMMON_WORDS, SPACE
 from starload.session import join_small, run_folder, write_and_read
 
@@ -98,48 +98,28 @@ def set_id(signatures: str) -> Column:
 def like_sets(told: DataFrame, wanted: DataFrame, least: float = 0.8) -> DataFrame:
     """Pairs ``(set_id, near_id, likeness)`` of the sets in ``wanted`` and all different ones in ``told`` like them.
 
-    Both have columns ``set_id`` and ``own`` (the signatures), with any number of rows per set.
+    Both have columns ``set_id`` and ``own`` (the signatures), with any number of rows per
+    set; ``wanted`` holds rows of ``told``.
 
-    Sets are partitioned by length so that like ones are in the same or neighbouring
-    partitions. A pair is compared if it shares one of the wanted set's rarest signatures, of
-    which it takes as many as a like set cannot lack all, and if the lengths allow the
-    similarity. Only signatures of wanted sets are gathered, and repeats of a set once.
+    A pair is compared if it shares one of the rarest signatures of both sets, of which so many
+    are taken as like sets cannot lack all. Only signatures of wanted sets are gathered, and
+    repeats of a set once.
     """
     folder = run_folder(told.sparkSession, "like-sets")
-    wanted = wanted.where(F.size("own") > 0).groupBy("set_id").agg(F.first("own").alias("own"))
-    wanted = write_and_read(wanted, f"{folder}/wanted")
-    signature = F.explode("own").alias("signature")
-    length = F.size("own").alias("length")
-    shared = join_small(told.select("set_id", length, signature), wanted.select(signature).distinct(), "signature")
-    shared = write_and_read(shared.distinct(), f"{folder}/shared")
-
-    # The margins keep rounding from losing a pair that is just like enough.
-    part = F.floor(F.log("length") / (1e-9 - math.log(least)))
-    counts = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
-    ranked = wanted.select("set_id", length, signature).join(counts, "signature").groupBy("set_id", "length").agg(
-        F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("ranked")
-    )
-    needed = F.ceil(F.col("length") * least - 1e-9).cast("int")
-    probes = ranked.select(
-        "set_id",
-        F.col("length").alias("own_length"),
-        F.explode(F.sequence(part - 1, part + 1)).alias("part"),
-        F.slice("ranked", F.lit(1), F.col("length") - needed + 1)["signature"].alias("own"),
-    ).select("set_id", "own_length", "part", signature)
-    fits = F.least("length", "own_length") >= F.greatest("length", "own_length") * least - 1e-9
-    found = (
-        probes.join(shared.withColumnRenamed("set_id", "near_id").withColumn("part", part), ["signature", "part"])
-        .where((F.col("set_id") != F.col("near_id")) & fits)
-        .select("set_id", "near_id")
-        .distinct()
-    )
-    # What a set shares with any wanted set is all that an intersection with one of them can hold.
-    near = shared.groupBy(F.col("set_id").alias("near_id"), "length").agg(F.collect_list("signature").alias("near"))
+    member = F.explode("own").alias("member")
+    wanted = write_and_read(wanted.groupBy("set_id").agg(F.first("own").alias("own")), f"{folder}/wanted")
+    shared = told.select(F.col("set_id").alias("node"), F.size("own").alias("size"), member)
+    shared = write_and_read(join_small(shared, wanted.select(member).distinct(), "member").distinct(), f"{folder}/shared")
+    sets = write_and_read(ranked_sets(shared).withColumn("group", F.col("node")), f"{folder}/sets")
+    asked = sets.join(wanted.select(F.col("set_id").alias("node")), "node", "left_semi")
+
     both = F.size(F.array_intersect("own", "near"))
     return (
-        found.join(wanted, "set_id")
-        .join(near, "near_id")
-        .select("set_id", "near_id", (both / (F.size("own") + F.col("length") - both)).alias("likeness"))
+        overlapping_sets(asked, sets, least)
+        .toDF("set_id", "near_id")
+        .join(asked.select(F.col("node").alias("set_id"), F.col("size").alias("own_size"), F.col("ranked").alias("own")), "set_id")
+        .join(sets.select(F.col("node").alias("near_id"), "size", F.col("ranked").alias("near")), "near_id")
+        .select("set_id", "near_id", (both / (F.col("own_size") + F.col("size") - both)).alias("likeness"))
         .where(F.col("likeness") >= least)
     )
 
